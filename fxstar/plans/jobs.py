@@ -298,3 +298,43 @@ def daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     from fxstar.plans.daily import daily_replay as replay
     feeds, wh = _warehouse(spark, data_dir, "replay")
     return replay(feeds, wh)
+
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "rate_payloads")
+
+
+def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses with their parsed rate maps."""
+    from fxstar.sources import payloads
+    return payloads.payload_scan(_payloads(spark, data_dir))
+
+
+def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome and rate count of every landed response (reporting mode)."""
+    from fxstar.sources import payloads
+    return payloads.payload_triage(_payloads(spark, data_dir))
+
+
+def products_from_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products priced from every usable rates response, one day each."""
+    from fxstar.sources import payloads
+    return payloads.products_from_rates(_payloads(spark, data_dir))
+
+
+def fx_from_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchange rates from every usable rates response, one day each."""
+    from fxstar.sources import payloads
+    return payloads.fx_from_rates(_payloads(spark, data_dir))
+
+
+def extras_from_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extras rows from the first ten entries of each nested rates object."""
+    from fxstar.sources import payloads
+    return payloads.extras_from_rates(_payloads(spark, data_dir))
+
+
+def extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write products, fx and extras from the responses; report their coverage."""
+    from fxstar.sources import payloads
+    return payloads.extract_all(_payloads(spark, data_dir), new_output_dir(spark, "extract"))
