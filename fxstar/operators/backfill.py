@@ -30,14 +30,16 @@ _INIT = ("struct<product_key:bigint,name:string,category:string,price:decimal(18
 
 
 def consolidated_history(products: DataFrame, fx: DataFrame, extras: DataFrame,
-                         currency: str = DEFAULT_CURRENCY, run_ts=None) -> DataFrame:
+                         currency: str = DEFAULT_CURRENCY, run_ts=None,
+                         lookups_clean: bool = False) -> DataFrame:
     """Consolidated rows of every dated product row, each as that date's daily run
     would consolidate it: the day's local rates (1.0 when the day has none) and
     the day's extras. Cleaning a day's rows equals cleaning all rows and keeping
     that day, because the date is part of every compared row."""
     p = clean(products).filter(F.col("date").isNotNull())
-    rates = select_local_rates(clean(fx), currency).filter(F.col("date").isNotNull())
-    e = extras_for_join(clean(extras), p.columns).filter(F.col("date_extra").isNotNull())
+    fx_c, extras_c = (fx, extras) if lookups_clean else (clean(fx), clean(extras))
+    rates = select_local_rates(fx_c, currency).filter(F.col("date").isNotNull())
+    e = extras_for_join(extras_c, p.columns).filter(F.col("date_extra").isNotNull())
     joined = p.join(rates, "date", "left").withColumn(
         "fx_rate", F.coalesce(F.col("fx_rate"), F.lit(FALLBACK_RATE)))
     joined = joined.join(e, [joined["product_id"] == e["product_id"],
@@ -49,9 +51,11 @@ def consolidated_history(products: DataFrame, fx: DataFrame, extras: DataFrame,
 
 
 def staged_history(products: DataFrame, fx: DataFrame, extras: DataFrame,
-                   currency: str = DEFAULT_CURRENCY, run_ts=None) -> DataFrame:
+                   currency: str = DEFAULT_CURRENCY, run_ts=None,
+                   lookups_clean: bool = False) -> DataFrame:
     """Rows each date's staging load would write, for every date at once."""
-    return staged_rows(consolidated_history(products, fx, extras, currency, run_ts), run_ts)
+    return staged_rows(consolidated_history(products, fx, extras, currency, run_ts,
+                                            lookups_clean), run_ts)
 
 
 def _differs(a_name: Column, a_cat: Column, a_price: Column, o: Column) -> Column:
@@ -96,28 +100,22 @@ def fold_history(dim: DataFrame, reps: DataFrame) -> DataFrame:
     return joined.select("product_id", F.aggregate("obs", zero, _step).alias("s"))
 
 
-def scd2_backfill(dim: DataFrame, staged_all: DataFrame, run_ts,
-                  start_after: int | None = None) -> DataFrame:
-    """The dimension that merging every staged date in ascending order would give,
-    computed in one job. Opened and closed rows carry ``run_ts``."""
+def backfill_changes(dim: DataFrame, staged_all: DataFrame, run_ts):
+    """The fold's outcome without keys: (closes, opened).
+
+    ``closes`` holds (product_key, closed_on) of the initial current versions
+    the history closes; ``opened`` the versions it opens, with validity and
+    current flag, stamped with ``run_ts``.
+    """
     reps = representatives(staged_all.filter(F.col("date").isNotNull()), ("product_id", "date"))
-    folded = fold_history(dim, reps)
-    folded = folded.checkpoint(eager=True)
+    folded = fold_history(dim, reps).checkpoint(eager=True)
     closes = (folded.select(F.explode("s.init").alias("v"))
                     .filter(F.col("v.closed_on").isNotNull())
                     .select(F.col("v.product_key").alias("product_key"),
-                            F.col("v.closed_on").alias("_closed_on")))
-    cur = dim.filter(is_current()).join(closes, "product_key", "left")
-    closing = F.col("_closed_on").isNotNull()
-    updated = cur.withColumns({
-        "valid_to": F.when(closing, F.date_sub("_closed_on", 1)).otherwise(F.col("valid_to")),
-        "is_current": F.when(closing, F.lit(0).cast("smallint")).otherwise(F.col("is_current")),
-        "updated_at": F.when(closing, ts_ntz(run_ts)).otherwise(F.col("updated_at")),
-    }).select(*DIM_COLUMNS)
-    untouched = dim.filter(~is_current()).select(*DIM_COLUMNS)
-    opened = folded.select("product_id", F.posexplode("s.opened").alias("i", "o"),
-                           F.size("s.opened").alias("_n"), "s.opened")
-    rows = opened.select(
+                            F.col("v.closed_on").alias("closed_on")))
+    exploded = folded.select("product_id", F.posexplode("s.opened").alias("i", "o"),
+                             F.size("s.opened").alias("_n"), "s.opened")
+    opened = exploded.select(
         "product_id", F.col("o.name").alias("name"), F.col("o.category").alias("category"),
         F.col("o.price").alias("base_price"), F.col("o.date").alias("valid_from"),
         F.when(F.col("i") + 1 < F.col("_n"),
@@ -126,9 +124,30 @@ def scd2_backfill(dim: DataFrame, staged_all: DataFrame, run_ts,
         F.when(F.col("i") + 1 == F.col("_n"), F.lit(1)).otherwise(F.lit(0))
          .cast("smallint").alias("is_current"),
         ts_ntz(run_ts).alias("created_at"), ts_ntz(run_ts).alias("updated_at"))
+    return closes, opened
+
+
+def apply_closes(dim: DataFrame, closes: DataFrame, run_ts) -> DataFrame:
+    """The dimension's own rows with the closes applied (valid_to = day before)."""
+    cur = dim.filter(is_current()).join(closes, "product_key", "left")
+    closing = F.col("closed_on").isNotNull()
+    updated = cur.withColumns({
+        "valid_to": F.when(closing, F.date_sub("closed_on", 1)).otherwise(F.col("valid_to")),
+        "is_current": F.when(closing, F.lit(0).cast("smallint")).otherwise(F.col("is_current")),
+        "updated_at": F.when(closing, ts_ntz(run_ts)).otherwise(F.col("updated_at")),
+    }).select(*DIM_COLUMNS)
+    return dim.filter(~is_current()).select(*DIM_COLUMNS).unionByName(updated)
+
+
+def scd2_backfill(dim: DataFrame, staged_all: DataFrame, run_ts,
+                  start_after: int | None = None) -> DataFrame:
+    """The dimension that merging every staged date in ascending order would give,
+    computed in one job. Opened and closed rows carry ``run_ts``; new keys are
+    numbered in (valid_from, product_id) order, as day-by-day merges number them."""
+    closes, opened = backfill_changes(dim, staged_all, run_ts)
     start = max_key(dim, "product_key") if start_after is None else start_after
-    keyed = assign_keys(rows, "product_key", ["valid_from", "product_id"], start).select(*DIM_COLUMNS)
-    return untouched.unionByName(updated).unionByName(keyed)
+    keyed = assign_keys(opened, "product_key", ["valid_from", "product_id"], start).select(*DIM_COLUMNS)
+    return apply_closes(dim, closes, run_ts).unionByName(keyed)
 
 
 def versions_opened_per_day(backfilled: DataFrame, dim: DataFrame) -> DataFrame:

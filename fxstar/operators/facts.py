@@ -19,7 +19,7 @@ SALE_ORDER = ["date_key", "product_key", *MEASURES]
 
 
 def _fact_columns(joined: DataFrame, run_ts) -> DataFrame:
-    return joined.select(
+    return joined.select("product_id",
         "product_key", date_key("date").alias("date_key"),
         F.col("price_usd").cast("decimal(18,4)").alias("price_usd"),
         F.col("fx_rate").cast("decimal(18,6)").alias("fx_rate"),
@@ -34,20 +34,30 @@ def fact_load(staged: DataFrame, merged_dim: DataFrame, run_ts, start_after: int
     from the staged row; sale ids follow ``start_after``."""
     current = merged_dim.filter(is_current()).select("product_id", "product_key")
     joined = staged.join(broadcast_if_small(current), "product_id", "inner")
-    facts = _fact_columns(joined, run_ts)
+    facts = _fact_columns(joined, run_ts).drop("product_id")
     return assign_keys(facts, "sale_id", SALE_ORDER, start_after).select(*FACT_COLUMNS)
 
 
-def fact_backfill(staged_all: DataFrame, dim: DataFrame, run_ts, start_after: int) -> DataFrame:
+def fact_backfill(staged_all: DataFrame, dim: DataFrame, run_ts, start_after: int,
+                  keep_product_id: bool = False) -> DataFrame:
     """Facts for every staged row, each tied to the version valid on the row's own
-    date: valid_from <= date <= valid_to, an open valid_to meaning no end."""
-    versions = dim.select("product_id", "product_key", "valid_from", "valid_to")
-    cond = [staged_all["product_id"] == versions["product_id"],
+    date: valid_from <= date <= valid_to, an open valid_to meaning no end.
+
+    An equi-join on product_id with the validity range as a residual: each
+    product has few versions, and a heavily quoted product's partition is split
+    by adaptive skew handling rather than sent to one task.
+    """
+    versions = dim.select(F.col("product_id").alias("_v_id"), "product_key", "valid_from",
+                          "valid_to")
+    cond = [staged_all["product_id"] == versions["_v_id"],
             staged_all["date"] >= versions["valid_from"],
             versions["valid_to"].isNull() | (staged_all["date"] <= versions["valid_to"])]
-    joined = staged_all.join(versions, cond, "inner").drop(versions["product_id"])
+    joined = staged_all.join(versions, cond, "inner")
     facts = _fact_columns(joined, run_ts)
-    return assign_keys(facts, "sale_id", SALE_ORDER, start_after).select(*FACT_COLUMNS)
+    if not keep_product_id:
+        facts = facts.drop("product_id")
+    keyed = assign_keys(facts, "sale_id", SALE_ORDER, start_after)
+    return keyed.select(*FACT_COLUMNS, *(["product_id"] if keep_product_id else []))
 
 
 def orphan_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:

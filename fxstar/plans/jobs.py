@@ -338,3 +338,41 @@ def extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write products, fx and extras from the responses; report their coverage."""
     from fxstar.sources import payloads
     return payloads.extract_all(_payloads(spark, data_dir), new_output_dir(spark, "extract"))
+
+
+def file_pattern(path: str) -> str:
+    from fxstar.streaming.batches import file_pattern as pattern
+    return pattern(path)
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = new_output_dir(spark, name)
+    return out, f"{out}/_checkpoint"
+
+
+def rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed responses into fx rows, quarantining responses that are not ok."""
+    from fxstar.streaming.rates import rates_stream as run
+    out, ckpt = _stream_dirs(spark, "rates-stream")
+    return run(spark, file_pattern(f"{data_dir}/rate_payloads.parquet"), out, ckpt)
+
+
+def consolidate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the price feed through consolidation with fx and extras as lookups."""
+    from fxstar.streaming.consolidate import consolidate_stream as run
+    feeds = read_feeds(spark, data_dir)
+    p = default_params(feeds)
+    out, ckpt = _stream_dirs(spark, "consolidate-stream")
+    return run(spark, file_pattern(f"{data_dir}/price_quotes.parquet"), feeds.fx, feeds.extras, out, ckpt,
+               p.currency, p.run_date, p.run_ts)
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the price feed into the dimension and facts; returns the final dimension."""
+    from fxstar.streaming.incremental import incremental_load as run
+    feeds = read_feeds(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "incremental")
+    state = run(spark, file_pattern(f"{data_dir}/price_quotes.parquet"),
+                read_table(spark, data_dir, "product_versions"),
+                read_table(spark, data_dir, "price_facts"), feeds.fx, feeds.extras, out, ckpt)
+    return state.final_dimension()
