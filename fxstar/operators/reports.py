@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fxstar.functions.dates import ts_ntz
 from fxstar.functions.numeric import nan_to_null
 from fxstar.operators.keys import dense_positions
+from fxstar.session import checkpoint_root
 
 AUDIT_MESSAGE = "SCD2 transformation completed"
 
@@ -52,12 +53,16 @@ def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact median of each column (mean of the two middle values for even
     counts), as (column_name, median); NaN counts as NULL.
 
-    Values are ranked with a range-partitioned sort instead of being gathered
-    into one task, so memory per task stays bounded by one partition.
+    Values are stacked in one scan and pinned, then ranked with a
+    range-partitioned sort instead of being gathered into one task, so memory
+    per task stays bounded by one partition however many values there are.
     """
-    stacked = reduce(DataFrame.unionByName, [
-        df.select(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).cast("double").alias("v"))
-        for c in columns]).filter(F.col("v").isNotNull())
+    stacked = (df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).cast("double").alias("v"))
+        for c in columns])).alias("x"))
+        .select("x.column_name", "x.v").filter(F.col("v").isNotNull()))
+    checkpoint_root(df.sparkSession)
+    stacked = stacked.checkpoint(eager=True)
     ranked = dense_positions(stacked, ["column_name", "v"], rank_col="r", pin=False)
     bounds = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"),
                                                F.min("r").alias("first"))

@@ -135,13 +135,18 @@ def require_rows(df: DataFrame, name: str) -> None:
         raise EmptyInput(f"{name} has no rows")
 
 
-def write_staging(conformed: DataFrame, staging_path: str, quarantine_path: str) -> int:
+def write_staging(conformed: DataFrame, staging_path: str, quarantine_path: str,
+                  require_input: bool = False) -> int:
     """Write fitting rows over the staging table and misfits to quarantine.
 
     The conformed rows are checkpointed once, so consolidation runs once and
-    both writes read the same validated rows. Returns the staged row count.
+    the emptiness check and both writes read the same validated rows. With
+    ``require_input``, an empty input fails before anything is written.
+    Returns the staged row count.
     """
     pinned = conformed.checkpoint(eager=True)
+    if require_input:
+        require_rows(pinned, "consolidated input")
     misfits(pinned).write.mode("overwrite").parquet(quarantine_path)
     good = fits(pinned)
     good.write.mode("overwrite").parquet(staging_path)
@@ -151,8 +156,8 @@ def write_staging(conformed: DataFrame, staging_path: str, quarantine_path: str)
 def staging_load(consolidated: DataFrame, run_ts, staging_path: str,
                  quarantine_path: str) -> DataFrame:
     """Conform, quarantine misfits, overwrite staging and return what was written."""
-    require_rows(consolidated, "consolidated input")
-    write_staging(conform_consolidated(consolidated, run_ts), staging_path, quarantine_path)
+    write_staging(conform_consolidated(consolidated, run_ts), staging_path, quarantine_path,
+                  require_input=True)
     return consolidated.sparkSession.read.parquet(staging_path)
 
 
@@ -163,7 +168,6 @@ def raw_staging_load(feeds: dict[str, DataFrame], run_ts, out_dir: str) -> DataF
     and no filling: rows are kept as landed unless a value does not fit.
     """
     names = {"products": "staging_products", "fx": "staging_fx", "extras": "staging_extras"}
-    spark = next(iter(feeds.values())).sparkSession
     rows = []
     for source, table in names.items():
         conformed = conform(feeds[source], RAW_RULES[table], run_ts, RAW_COLUMNS[table])
@@ -174,5 +178,4 @@ def raw_staging_load(feeds: dict[str, DataFrame], run_ts, out_dir: str) -> DataF
             F.count_if(F.size(VIOLATIONS) == 0).cast("bigint").alias("rows_loaded"),
             F.count_if(F.size(VIOLATIONS) > 0).cast("bigint").alias("rows_rejected"))
             .select(F.lit(table).alias("table_name"), "rows_loaded", "rows_rejected"))
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    return spark.createDataFrame(out.collect(), out.schema)
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])

@@ -376,3 +376,10 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
                 read_table(spark, data_dir, "product_versions"),
                 read_table(spark, data_dir, "price_facts"), feeds.fx, feeds.extras, out, ckpt)
     return state.final_dimension()
+
+
+def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the staging, dimension and fact tables under a fresh warehouse folder."""
+    from fxstar.plans.ddl import warehouse_tables as create
+    p = default_params(read_feeds(spark, data_dir))
+    return create(spark, new_output_dir(spark, "tables"), p.run_ts)
