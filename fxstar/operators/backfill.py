@@ -100,13 +100,23 @@ def fold_history(dim: DataFrame, reps: DataFrame) -> DataFrame:
     return joined.select("product_id", F.aggregate("obs", zero, _step).alias("s"))
 
 
-def backfill_changes(dim: DataFrame, staged_all: DataFrame, run_ts):
+def _stamper(run_ts, stamp):
+    """``stamp`` maps a merge date to that day's run time; default: ``run_ts`` always."""
+    if stamp is not None:
+        return stamp
+    fixed = ts_ntz(run_ts)
+    return lambda _day: fixed
+
+
+def backfill_changes(dim: DataFrame, staged_all: DataFrame, run_ts, stamp=None):
     """The fold's outcome without keys: (closes, opened).
 
     ``closes`` holds (product_key, closed_on) of the initial current versions
     the history closes; ``opened`` the versions it opens, with validity and
-    current flag, stamped with ``run_ts``.
+    current flag. Rows are stamped with ``run_ts``, or with ``stamp(date)`` of
+    the merge date that opened or last changed them.
     """
+    at = _stamper(run_ts, stamp)
     reps = representatives(staged_all.filter(F.col("date").isNotNull()), ("product_id", "date"))
     folded = fold_history(dim, reps).checkpoint(eager=True)
     closes = (folded.select(F.explode("s.init").alias("v"))
@@ -115,26 +125,27 @@ def backfill_changes(dim: DataFrame, staged_all: DataFrame, run_ts):
                             F.col("v.closed_on").alias("closed_on")))
     exploded = folded.select("product_id", F.posexplode("s.opened").alias("i", "o"),
                              F.size("s.opened").alias("_n"), "s.opened")
+    next_from = F.element_at("opened", (F.col("i") + 2).cast("int"))["date"]
+    has_next = F.col("i") + 1 < F.col("_n")
     opened = exploded.select(
         "product_id", F.col("o.name").alias("name"), F.col("o.category").alias("category"),
         F.col("o.price").alias("base_price"), F.col("o.date").alias("valid_from"),
-        F.when(F.col("i") + 1 < F.col("_n"),
-               F.date_sub(F.element_at("opened", (F.col("i") + 2).cast("int"))["date"], 1))
-         .alias("valid_to"),
-        F.when(F.col("i") + 1 == F.col("_n"), F.lit(1)).otherwise(F.lit(0))
-         .cast("smallint").alias("is_current"),
-        ts_ntz(run_ts).alias("created_at"), ts_ntz(run_ts).alias("updated_at"))
+        F.when(has_next, F.date_sub(next_from, 1)).alias("valid_to"),
+        F.when(has_next, F.lit(0)).otherwise(F.lit(1)).cast("smallint").alias("is_current"),
+        at(F.col("o.date")).alias("created_at"),
+        F.when(has_next, at(next_from)).otherwise(at(F.col("o.date"))).alias("updated_at"))
     return closes, opened
 
 
-def apply_closes(dim: DataFrame, closes: DataFrame, run_ts) -> DataFrame:
+def apply_closes(dim: DataFrame, closes: DataFrame, run_ts, stamp=None) -> DataFrame:
     """The dimension's own rows with the closes applied (valid_to = day before)."""
+    at = _stamper(run_ts, stamp)
     cur = dim.filter(is_current()).join(closes, "product_key", "left")
     closing = F.col("closed_on").isNotNull()
     updated = cur.withColumns({
         "valid_to": F.when(closing, F.date_sub("closed_on", 1)).otherwise(F.col("valid_to")),
         "is_current": F.when(closing, F.lit(0).cast("smallint")).otherwise(F.col("is_current")),
-        "updated_at": F.when(closing, ts_ntz(run_ts)).otherwise(F.col("updated_at")),
+        "updated_at": F.when(closing, at(F.col("closed_on"))).otherwise(F.col("updated_at")),
     }).select(*DIM_COLUMNS)
     return dim.filter(~is_current()).select(*DIM_COLUMNS).unionByName(updated)
 

@@ -219,14 +219,14 @@ def versions_to_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of the default run day, appended to a date-partitioned fact table."""
-    from fxstar.plans.warehouse import append_facts
+    from fxstar.plans.warehouse import append_facts, read_fact_table
     dim, staged, p = _merge_inputs(spark, data_dir)
     merged = scd2.scd2_merge(dim, staged, p.run_date, p.run_ts)
     base = read_table(spark, data_dir, "price_facts")
     new = facts.fact_load(staged, merged, p.run_ts, max_key(base, "sale_id"))
     out = new_output_dir(spark, "fact-sales")
     append_facts(new, out, batch_id=p.run_date.isoformat())
-    return spark.read.parquet(out).filter(F.col("batch_id") == p.run_date.isoformat()) \
+    return read_fact_table(spark, out).filter(F.col("batch_id") == p.run_date.isoformat()) \
                 .select(*FACT_COLUMNS)
 
 
@@ -250,7 +250,7 @@ def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of every feed date, each tied to the version valid on its date."""
-    from fxstar.plans.warehouse import append_facts
+    from fxstar.plans.warehouse import append_facts, read_fact_table
     dim, staged_all, p = _backfill(spark, data_dir)
     pinned = staged_all.checkpoint(eager=True)
     bf = backfill.scd2_backfill(dim, pinned, p.run_ts)
@@ -260,7 +260,7 @@ def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     base = read_table(spark, data_dir, "price_facts")
     new = facts.fact_backfill(pinned, bf, p.run_ts, max_key(base, "sale_id"))
     append_facts(new, f"{out}/fact_sales", batch_id="backfill")
-    return spark.read.parquet(f"{out}/fact_sales").select(*FACT_COLUMNS)
+    return read_fact_table(spark, f"{out}/fact_sales").select(*FACT_COLUMNS)
 
 
 def versions_opened_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
