@@ -20,9 +20,9 @@ def date_from_key(c) -> Column:
     return F.try_to_timestamp(c.cast("string"), F.lit("yyyyMMdd")).cast("date")
 
 
-def ts_ntz(value: dt.datetime) -> Column:
+def ts_ntz(value) -> Column:
     """A wall-clock timestamp literal, independent of the session time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value: dt.date) -> Column:

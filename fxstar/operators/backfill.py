@@ -19,7 +19,8 @@ from fxstar.functions.numeric import round_half_even
 from fxstar.operators.cleaning import clean
 from fxstar.operators.keys import assign_keys, max_key
 from fxstar.operators.pricing import (DEFAULT_CURRENCY, FALLBACK_RATE, PIPELINE_VERSION,
-                                      extras_for_join, select_local_rates, stamp_metadata)
+                                      cleaned_local_rates, extras_for_join, select_local_rates,
+                                      stamp_metadata)
 from fxstar.operators.scd2 import PRICE_TOLERANCE, is_current, representatives
 from fxstar.operators.staging import staged_rows
 from fxstar.schemas import CONSOLIDATED_COLUMNS, DIM_COLUMNS
@@ -37,8 +38,11 @@ def consolidated_history(products: DataFrame, fx: DataFrame, extras: DataFrame,
     the day's extras. Cleaning a day's rows equals cleaning all rows and keeping
     that day, because the date is part of every compared row."""
     p = clean(products).filter(F.col("date").isNotNull())
-    fx_c, extras_c = (fx, extras) if lookups_clean else (clean(fx), clean(extras))
-    rates = select_local_rates(fx_c, currency).filter(F.col("date").isNotNull())
+    if lookups_clean:
+        rates, extras_c = select_local_rates(fx, currency), extras
+    else:
+        rates, extras_c = cleaned_local_rates(fx, currency), clean(extras)
+    rates = rates.filter(F.col("date").isNotNull())
     e = extras_for_join(extras_c, p.columns).filter(F.col("date_extra").isNotNull())
     joined = p.join(rates, "date", "left").withColumn(
         "fx_rate", F.coalesce(F.col("fx_rate"), F.lit(FALLBACK_RATE)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxstar.functions.dates import as_datetime, date_lit, ts_ntz
 from fxstar.functions.numeric import round_half_even
-from fxstar.operators.cleaning import clean
+from fxstar.operators.cleaning import FILL_TEXT, clean
 from fxstar.operators.joins import broadcast_if_small
 from fxstar.schemas import CONSOLIDATED_COLUMNS
 
@@ -25,11 +25,25 @@ def select_local_rates(fx_clean: DataFrame, currency: str) -> DataFrame:
                     .select("date", "fx_rate"))
 
 
-def local_rates(fx_clean: DataFrame, currency: str, run_date) -> DataFrame:
+def cleaned_local_rates(fx: DataFrame, currency: str) -> DataFrame:
+    """Cleaned fx rows quoted in ``currency``, filtering the raw feed first.
+
+    Filtering on a column value commutes with whole-row dedup, and filling
+    never changes a non-NULL code, so the currency filter can run on the raw
+    scan, where Parquet statistics can skip row groups.
+    """
+    if currency == FILL_TEXT:
+        return select_local_rates(clean(fx), currency)
+    return select_local_rates(clean(fx.filter(F.col("quote_currency") == F.lit(currency))),
+                              currency)
+
+
+def local_rates(fx_clean: DataFrame, currency: str, run_date,
+                rates: DataFrame | None = None) -> DataFrame:
     """Local rates, or the single fallback row (run_date, 1.0) when the
     currency is wholly absent. Stays lazy: the fallback is a one-row aggregate
     filtered to nothing when rates exist."""
-    rates = select_local_rates(fx_clean, currency)
+    rates = select_local_rates(fx_clean, currency) if rates is None else rates
     fallback = (rates.agg(F.count(F.lit(1)).alias("n"))
                      .filter(F.col("n") == 0)
                      .select(date_lit(run_date).alias("date"),
@@ -86,8 +100,8 @@ def consolidate(products: DataFrame, fx: DataFrame, extras: DataFrame,
     p = clean(products)
     if "date" not in p.columns:
         p = p.withColumn("date", date_lit(run_date))
-    fx_c = fx if fx_is_clean else clean(fx)
-    rates = local_rates(fx_c, currency, run_date)
+    own = None if fx_is_clean else cleaned_local_rates(fx, currency)
+    rates = local_rates(fx, currency, run_date, rates=own)
     e = extras_for_join(clean(extras), p.columns)
     joined = p.join(broadcast_if_small(rates), on="date", how="left")
     if extras_on_date:

@@ -64,7 +64,8 @@ def local_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ARS rate table the price conversion uses."""
     feeds = read_feeds(spark, data_dir)
     p = default_params(feeds)
-    return pricing.local_rates(cleaning.clean(feeds.fx), p.currency, p.run_date)
+    return pricing.local_rates(feeds.fx, p.currency, p.run_date,
+                               rates=pricing.cleaned_local_rates(feeds.fx, p.currency))
 
 
 def local_rate_coverage(spark: SparkSession, data_dir: str,
@@ -73,7 +74,7 @@ def local_rate_coverage(spark: SparkSession, data_dir: str,
     feeds = read_feeds(spark, data_dir)
     rows = (feeds.products.filter(F.col("date").isNotNull()).groupBy("date")
                   .agg(F.count(F.lit(1)).cast("bigint").alias("product_rows")))
-    rates = (pricing.select_local_rates(cleaning.clean(feeds.fx), currency).groupBy("date")
+    rates = (pricing.cleaned_local_rates(feeds.fx, currency).groupBy("date")
                     .agg(F.count(F.lit(1)).cast("bigint").alias("local_rates")))
     joined = rows.join(rates, "date", "left").withColumn(
         "local_rates", F.coalesce("local_rates", F.lit(0)).cast("bigint"))
