@@ -38,21 +38,33 @@ def fact_load(staged: DataFrame, merged_dim: DataFrame, run_ts, start_after: int
     return assign_keys(facts, "sale_id", SALE_ORDER, start_after).select(*FACT_COLUMNS)
 
 
+def version_lookup(staged: DataFrame, versions: DataFrame, valid_on) -> DataFrame:
+    """(product_id, date, product_key) for every distinct staged (product, date)
+    and each version ``valid_on(versions, date)`` selects.
+
+    The range condition is evaluated once per product and date instead of once
+    per staged row; staged rows then meet their versions by an equi-join on
+    (product_id, date), which also spreads a heavily quoted product over its
+    dates instead of sending all its rows to one task.
+    """
+    days = staged.select("product_id", "date").filter(F.col("date").isNotNull()).distinct()
+    v = versions.withColumnRenamed("product_id", "_v_id")
+    joined = days.join(v, [days["product_id"] == v["_v_id"], valid_on(v, days["date"])], "inner")
+    return joined.select("product_id", "date", "product_key")
+
+
+def valid_between(v: DataFrame, day) -> F.Column:
+    """valid_from <= day <= valid_to, an open valid_to meaning no end."""
+    return (day >= v["valid_from"]) & (v["valid_to"].isNull() | (day <= v["valid_to"]))
+
+
 def fact_backfill(staged_all: DataFrame, dim: DataFrame, run_ts, start_after: int,
                   keep_product_id: bool = False) -> DataFrame:
     """Facts for every staged row, each tied to the version valid on the row's own
-    date: valid_from <= date <= valid_to, an open valid_to meaning no end.
-
-    An equi-join on product_id with the validity range as a residual: each
-    product has few versions, and a heavily quoted product's partition is split
-    by adaptive skew handling rather than sent to one task.
-    """
-    versions = dim.select(F.col("product_id").alias("_v_id"), "product_key", "valid_from",
-                          "valid_to")
-    cond = [staged_all["product_id"] == versions["_v_id"],
-            staged_all["date"] >= versions["valid_from"],
-            versions["valid_to"].isNull() | (staged_all["date"] <= versions["valid_to"])]
-    joined = staged_all.join(versions, cond, "inner")
+    date: valid_from <= date <= valid_to, an open valid_to meaning no end."""
+    versions = dim.select("product_id", "product_key", "valid_from", "valid_to")
+    lookup = version_lookup(staged_all, versions, valid_between)
+    joined = staged_all.join(lookup, ["product_id", "date"], "inner")
     facts = _fact_columns(joined, run_ts)
     if not keep_product_id:
         facts = facts.drop("product_id")
