@@ -256,7 +256,10 @@ def _day_sql() -> str:
 {_consolidated(False)},
 staged AS (
   SELECT product_id, name, TRY_CAST(CAST(price_usd AS VARCHAR) AS DECIMAL(18,4)) AS price_usd,
-         category, landed_at, date
+         TRY_CAST(CAST(fx_rate AS VARCHAR) AS DECIMAL(18,6)) AS fx_rate,
+         TRY_CAST(CAST(price_local AS VARCHAR) AS DECIMAL(18,2)) AS price_local, local_currency,
+         category, rating, TRY_CAST(CAST(volume AS VARCHAR) AS DECIMAL(18,2)) AS volume, date,
+         processed_at, pipeline_version, landed_at, (SELECT run_ts FROM run) AS loaded_at
   FROM cons WHERE {fits}),
 reps AS (
   SELECT product_id, name AS r_name, category AS r_category, price_usd AS r_price FROM (
@@ -288,6 +291,153 @@ SELECT r.product_id, r.r_name AS name, r.r_category AS category, r.r_price AS pr
 FROM reps r
 WHERE NOT EXISTS (SELECT 1 FROM cmp WHERE cmp.product_id = r.product_id AND NOT cmp.chg)"""
 
+_MERGED = """,
+keys AS (SELECT coalesce(max(product_key), 0) AS max_key FROM product_versions),
+opening AS (
+  SELECT r.* FROM reps r
+  WHERE NOT EXISTS (SELECT 1 FROM cmp WHERE cmp.product_id = r.product_id AND NOT cmp.chg)),
+merged AS (
+  SELECT * FROM product_versions WHERE is_current IS DISTINCT FROM 1
+  UNION ALL
+  SELECT product_key, product_id, name, category, base_price, valid_from,
+         CASE WHEN chg THEN CAST((SELECT run_date FROM run) - INTERVAL 1 DAY AS DATE) ELSE valid_to END,
+         CASE WHEN chg THEN CAST(0 AS SMALLINT) ELSE is_current END,
+         created_at, CASE WHEN chg THEN (SELECT run_ts FROM run) ELSE updated_at END
+  FROM (SELECT c.*, coalesce(x.chg, false) AS chg FROM cur c
+        LEFT JOIN cmp x ON c.product_key = x.product_key AND c.product_id = x.product_id
+                        AND c.valid_from = x.valid_from)
+  UNION ALL
+  SELECT (SELECT max_key FROM keys) + row_number() OVER (ORDER BY product_id, r_name, r_category, r_price),
+         product_id, r_name, r_category, r_price, (SELECT run_date FROM run), CAST(NULL AS DATE),
+         CAST(1 AS SMALLINT), (SELECT run_ts FROM run), (SELECT run_ts FROM run)
+  FROM opening),
+new_facts AS (
+  SELECT (SELECT coalesce(max(sale_id), 0) FROM price_facts) + row_number() OVER (
+           ORDER BY date_key NULLS FIRST, product_key NULLS FIRST, price_usd NULLS FIRST,
+                    fx_rate NULLS FIRST, price_local NULLS FIRST, volume NULLS FIRST,
+                    local_currency NULLS FIRST, rating NULLS FIRST, pipeline_version NULLS FIRST)
+           AS sale_id, *
+  FROM (SELECT m.product_key, CAST(strftime(s.date, '%Y%m%d') AS INTEGER) AS date_key, s.price_usd,
+               s.fx_rate, s.price_local, s.volume, s.local_currency, s.rating,
+               (SELECT run_ts FROM run) AS loaded_at, s.pipeline_version
+        FROM staged s JOIN merged m ON s.product_id = m.product_id AND m.is_current = 1))
+"""
+
+MERGED_DIMENSION_SQL = _day_sql() + _MERGED + "SELECT * FROM merged"
+
+DAY_FACTS_SQL = _day_sql() + _MERGED + """
+SELECT sale_id, product_key, date_key, price_usd, fx_rate, price_local, volume, local_currency,
+       rating, loaded_at, pipeline_version FROM new_facts"""
+
+DAILY_AUDIT_SQL = _day_sql() + _MERGED + """
+SELECT 'SCD2 transformation completed' AS message,
+       CAST((SELECT count(*) FROM merged WHERE is_current = 1) AS BIGINT) AS current_versions,
+       CAST((SELECT count(*) FROM merged WHERE is_current = 0) AS BIGINT) AS historical_versions,
+       CAST((SELECT count(*) FROM price_facts) + (SELECT count(*) FROM new_facts) AS BIGINT)
+         AS total_facts,
+       (SELECT run_ts FROM run) AS run_at"""
+
+DAILY_RUN_REPORT_SQL = _day_sql() + _MERGED + """
+SELECT 'extract' AS stage, 'products_rows' AS metric, CAST(count(*) AS BIGINT) AS value FROM day_p
+UNION ALL SELECT 'extract', 'fx_rows', count(*) FROM day_fx
+UNION ALL SELECT 'extract', 'extras_rows', count(*) FROM day_e
+UNION ALL SELECT 'transform', 'consolidated_rows', count(*) FROM cons
+UNION ALL SELECT 'transform', 'consolidated_columns', 14
+UNION ALL SELECT 'load', 'staged_rows', count(*) FROM staged
+UNION ALL SELECT 'load', 'quarantined_rows', (SELECT count(*) FROM cons) - (SELECT count(*) FROM staged)
+UNION ALL SELECT 'merge', 'versions_closed', count(*) FROM cmp WHERE chg
+UNION ALL SELECT 'merge', 'versions_opened', count(*) FROM opening
+UNION ALL SELECT 'facts', 'facts_loaded', count(*) FROM new_facts"""
+
+_FITS = " AND ".join(f"NOT coalesce({cond}, false)" for _, cond, _ in _VIOLATION_RULES)
+
+STAGED_ROWS_SQL = _WITH_CONS + f"""
+SELECT product_id, name, TRY_CAST(CAST(price_usd AS VARCHAR) AS DECIMAL(18,4)) AS price_usd,
+       TRY_CAST(CAST(fx_rate AS VARCHAR) AS DECIMAL(18,6)) AS fx_rate,
+       TRY_CAST(CAST(price_local AS VARCHAR) AS DECIMAL(18,2)) AS price_local, local_currency,
+       category, rating, TRY_CAST(CAST(volume AS VARCHAR) AS DECIMAL(18,2)) AS volume, date,
+       processed_at, pipeline_version, landed_at, (SELECT run_ts FROM run) AS loaded_at
+FROM cons WHERE {_FITS}"""
+
+RAW_STAGING_COUNTS_SQL = """
+WITH p AS (
+  SELECT coalesce(length(product_id) > 50 OR length(name) > 200 OR length(category) > 100
+           OR abs(TRY_CAST(CAST(CASE WHEN isnan(price_usd) THEN NULL ELSE price_usd END AS VARCHAR)
+                           AS DECIMAL(38,4))) >= 1e14, false) AS bad FROM price_quotes),
+f AS (
+  SELECT coalesce(length(base_currency) > 10 OR length(quote_currency) > 10
+           OR abs(TRY_CAST(CAST(CASE WHEN isnan(fx_rate) THEN NULL ELSE fx_rate END AS VARCHAR)
+                           AS DECIMAL(38,6))) >= 1e12, false) AS bad FROM fx_quotes),
+e AS (
+  SELECT coalesce(length(product_id) > 50 OR length(rating) > 10
+           OR abs(TRY_CAST(CAST(CASE WHEN isnan(volume) THEN NULL ELSE volume END AS VARCHAR)
+                           AS DECIMAL(38,2))) >= 1e16, false) AS bad FROM product_extras)
+SELECT 'staging_products' AS table_name, CAST(count(*) FILTER (WHERE NOT bad) AS BIGINT) AS rows_loaded,
+       CAST(count(*) FILTER (WHERE bad) AS BIGINT) AS rows_rejected FROM p
+UNION ALL SELECT 'staging_fx', count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM f
+UNION ALL SELECT 'staging_extras', count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM e"""
+
+# Responses: outcome first, then the entries of their rate objects in document order.
+_TRIAGE = """triage AS (
+  SELECT *, CASE
+      WHEN status IS NULL AND coalesce(lower(error) LIKE '%timeout%', false) THEN 'timeout'
+      WHEN status IS NULL THEN 'request_error'
+      WHEN status >= 400 THEN 'http_error'
+      WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_json'
+      ELSE 'ok' END AS outcome,
+    CASE WHEN json_valid(body) THEN body END AS jbody
+  FROM rate_payloads),
+ok AS (SELECT * FROM triage WHERE outcome = 'ok')"""
+
+_NUMERIC = r"""CASE WHEN k.type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+                THEN TRY_CAST(k.value ->> '$' AS DOUBLE)
+            WHEN k.type = 'VARCHAR'
+                 AND regexp_full_match(k.value ->> '$', '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(trim(k.value ->> '$') AS DOUBLE) END"""
+
+PAYLOAD_TRIAGE_SQL = f"""
+WITH {_TRIAGE}
+SELECT payload_id, endpoint, fetched_at, status, outcome,
+       CASE WHEN outcome = 'ok' THEN CAST(
+         CASE WHEN json_type(jbody, '$.rates') = 'OBJECT' THEN len(json_keys(jbody, '$.rates'))
+              WHEN json_type(jbody, '$.data.rates') = 'OBJECT' THEN len(json_keys(jbody, '$.data.rates'))
+              ELSE 0 END AS INTEGER) END AS n_rates,
+       coalesce(outcome = 'ok' AND (
+         CASE WHEN json_type(jbody, '$.rates') = 'OBJECT' THEN len(json_keys(jbody, '$.rates'))
+              WHEN json_type(jbody, '$.data.rates') = 'OBJECT' THEN len(json_keys(jbody, '$.data.rates'))
+              ELSE 0 END) > 0, false) AS usable
+FROM triage"""
+
+_TOP_ENTRIES = f"""WITH {_TRIAGE},
+entries AS (
+  SELECT ok.fetched_at, k.key AS code, {_NUMERIC} AS v
+  FROM ok, json_each(ok.jbody, '$.rates') k
+  WHERE json_type(ok.jbody, '$.rates') = 'OBJECT')
+"""
+
+RATE_PRODUCTS_SQL = _TOP_ENTRIES + """
+SELECT 'CURR_' || code AS product_id, 'Moneda ' || code AS name,
+       CASE WHEN v > 0 THEN round_even((1.0 / v) * 10000, 0) / 10000 ELSE 0.0 END AS price_usd,
+       'Forex' AS category, CAST(fetched_at AS DATE) AS date
+FROM entries WHERE v IS NOT NULL"""
+
+RATE_FX_SQL = _TOP_ENTRIES + """
+SELECT CAST(fetched_at AS DATE) AS date, 'USD' AS base_currency, code AS quote_currency,
+       round_even(v * 10000, 0) / 10000 AS fx_rate
+FROM entries WHERE v IS NOT NULL"""
+
+RATE_EXTRAS_SQL = f"""WITH {_TRIAGE},
+entries AS (
+  SELECT ok.payload_id, ok.body, ok.fetched_at, k.key AS code, k.id AS pos, {_NUMERIC} AS v
+  FROM ok, json_each(ok.jbody, '$.data.rates') k
+  WHERE json_type(ok.jbody, '$.data.rates') = 'OBJECT'),
+ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY payload_id, body, fetched_at ORDER BY pos) AS n
+  FROM entries)
+SELECT 'CRYPTO_' || code AS product_id, CAST(NULL AS VARCHAR) AS rating,
+       round_even(v * 1000000.0 * 100, 0) / 100 AS volume, CAST(fetched_at AS DATE) AS date
+FROM ranked WHERE n <= 10 AND v IS NOT NULL"""
+
 SQL_BY_QUERY = {
     "clean_feed": CLEANED_PRICE_FEED_SQL,
     "cleaning_counts": CLEANING_COUNTS_SQL,
@@ -309,4 +459,14 @@ SQL_BY_QUERY = {
     "warehouse_audit": WAREHOUSE_AUDIT_SQL,
     "changed_versions": CHANGED_VERSIONS_SQL,
     "versions_to_open": VERSIONS_TO_OPEN_SQL,
+    "scd2_merge": MERGED_DIMENSION_SQL,
+    "fact_load": DAY_FACTS_SQL,
+    "daily_run": DAILY_AUDIT_SQL,
+    "run_report": DAILY_RUN_REPORT_SQL,
+    "staging_load": STAGED_ROWS_SQL,
+    "raw_staging_load": RAW_STAGING_COUNTS_SQL,
+    "payload_triage": PAYLOAD_TRIAGE_SQL,
+    "products_from_rates": RATE_PRODUCTS_SQL,
+    "fx_from_rates": RATE_FX_SQL,
+    "extras_from_rates": RATE_EXTRAS_SQL,
 }
