@@ -438,6 +438,47 @@ SELECT 'CRYPTO_' || code AS product_id, CAST(NULL AS VARCHAR) AS rating,
        round_even(v * 1000000.0 * 100, 0) / 100 AS volume, CAST(fetched_at AS DATE) AS date
 FROM ranked WHERE n <= 10 AND v IS NOT NULL"""
 
+EXTRACTED_SOURCES_SQL = f"""WITH {_TRIAGE},
+entries AS (
+  SELECT ok.fetched_at, k.key AS code, {_NUMERIC} AS v
+  FROM ok, json_each(ok.jbody, '$.rates') k
+  WHERE json_type(ok.jbody, '$.rates') = 'OBJECT'),
+nested AS (
+  SELECT ok.payload_id, ok.body, ok.fetched_at, k.id AS pos, {_NUMERIC} AS v
+  FROM ok, json_each(ok.jbody, '$.data.rates') k
+  WHERE json_type(ok.jbody, '$.data.rates') = 'OBJECT'),
+extras AS (
+  SELECT fetched_at, v FROM (
+    SELECT *, dense_rank() OVER (PARTITION BY payload_id, body, fetched_at ORDER BY pos) AS n
+    FROM nested) WHERE n <= 10 AND v IS NOT NULL),
+c AS (
+  SELECT 'products' AS source, count(*) AS n, count(DISTINCT CAST(fetched_at AS DATE)) AS d
+  FROM entries WHERE v IS NOT NULL
+  UNION ALL SELECT 'fx', count(*), count(DISTINCT CAST(fetched_at AS DATE))
+  FROM entries WHERE v IS NOT NULL
+  UNION ALL SELECT 'extras', count(*), count(DISTINCT CAST(fetched_at AS DATE)) FROM extras)
+SELECT source, CAST(n AS BIGINT) AS rows, CAST(d AS BIGINT) AS dates,
+       CAST(CASE WHEN d = 0 THEN 0 ELSE n // d END AS BIGINT) AS rows_per_date
+FROM c"""
+
+_SUMMARY_STATS = """SELECT struct_pack(min := min(v), max := max(v),
+         mean := CASE WHEN count(v) > 0 THEN CAST(sum(CAST(CAST(v AS VARCHAR) AS DECIMAL(38,18)))
+                      AS DOUBLE) / count(v) END,
+         median := CAST(median(v) AS DOUBLE))
+  FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM cons)"""
+
+CONSOLIDATED_SUMMARY_SQL = _WITH_CONS + f"""
+SELECT CAST((SELECT count(*) FROM cons) AS BIGINT) AS n_rows, 14 AS n_columns,
+       ['product_id', 'name', 'category', 'price_usd', 'fx_rate', 'price_local',
+        'local_currency', 'date', 'processed_at', 'landed_at', 'rating', 'volume',
+        'date_extra', 'pipeline_version'] AS column_names,
+       (SELECT run_ts FROM run) AS processed_at,
+       ({_SUMMARY_STATS.format(c="price_usd")}) AS price_usd,
+       ({_SUMMARY_STATS.format(c="price_local")}) AS price_local,
+       (SELECT map_from_entries(list(struct_pack(k := category, v := CAST(n AS BIGINT))))
+        FROM (SELECT category, count(*) AS n FROM cons WHERE category IS NOT NULL
+              GROUP BY category)) AS category_counts"""
+
 SQL_BY_QUERY = {
     "clean_feed": CLEANED_PRICE_FEED_SQL,
     "cleaning_counts": CLEANING_COUNTS_SQL,
@@ -469,4 +510,8 @@ SQL_BY_QUERY = {
     "products_from_rates": RATE_PRODUCTS_SQL,
     "fx_from_rates": RATE_FX_SQL,
     "extras_from_rates": RATE_EXTRAS_SQL,
+    "extract_all": EXTRACTED_SOURCES_SQL,
+    "transform": CONSOLIDATED_SUMMARY_SQL,
+    "consolidate_stream": CONSOLIDATED_PRICES_SQL,
+    "rates_stream": RATE_FX_SQL,
 }

@@ -19,6 +19,8 @@ def duck(data_dir):
 
 
 def _norm(v, digits):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -27,8 +29,6 @@ def _norm(v, digits):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     try:
         from decimal import Decimal
         if isinstance(v, Decimal):
