@@ -44,8 +44,11 @@ def version_lookup(staged: DataFrame, versions: DataFrame, valid_on) -> DataFram
 
     The range condition is evaluated once per product and date instead of once
     per staged row; staged rows then meet their versions by an equi-join on
-    (product_id, date), which also spreads a heavily quoted product over its
-    dates instead of sending all its rows to one task.
+    (product_id, date). The lookup has one row per product and date, so it is
+    broadcast when its checked size allows and the staged rows are not
+    shuffled at all; beyond the bound the join shuffles on (product_id, date),
+    which spreads a heavily quoted product over its dates, and adaptive skew
+    handling splits any hot product-date further.
     """
     days = staged.select("product_id", "date").filter(F.col("date").isNotNull()).distinct()
     v = versions.withColumnRenamed("product_id", "_v_id")
@@ -64,7 +67,7 @@ def fact_backfill(staged_all: DataFrame, dim: DataFrame, run_ts, start_after: in
     date: valid_from <= date <= valid_to, an open valid_to meaning no end."""
     versions = dim.select("product_id", "product_key", "valid_from", "valid_to")
     lookup = version_lookup(staged_all, versions, valid_between)
-    joined = staged_all.join(lookup, ["product_id", "date"], "inner")
+    joined = staged_all.join(broadcast_if_small(lookup), ["product_id", "date"], "inner")
     facts = _fact_columns(joined, run_ts)
     if not keep_product_id:
         facts = facts.drop("product_id")
