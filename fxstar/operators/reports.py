@@ -49,20 +49,25 @@ def available_dates(feeds: dict[str, DataFrame], date_col: str = "date") -> Data
      .withColumn("last_date", F.when(F.col("n_dates") > 0, F.col("last_date")))
 
 
-def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact median of each column (mean of the two middle values for even
-    counts), as (column_name, median); NaN counts as NULL.
-
-    Values are stacked in one scan and pinned, then ranked with a
-    range-partitioned sort instead of being gathered into one task, so memory
-    per task stays bounded by one partition however many values there are.
-    """
+def stacked_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, v) for every non-NULL value of the columns, NaN as NULL, in
+    one scan of ``df``, pinned so that every statistic reads the same values."""
     stacked = (df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).cast("double").alias("v"))
         for c in columns])).alias("x"))
         .select("x.column_name", "x.v").filter(F.col("v").isNotNull()))
     checkpoint_root(df.sparkSession)
-    stacked = stacked.checkpoint(eager=True)
+    return stacked.checkpoint(eager=True)
+
+
+def exact_medians(stacked: DataFrame) -> DataFrame:
+    """Exact median per column of stacked values (mean of the two middle values
+    for even counts), as (column_name, median).
+
+    Values are ranked with a range-partitioned sort instead of being gathered
+    into one task, so memory per task stays bounded by one partition however
+    many values there are.
+    """
     ranked = dense_positions(stacked, ["column_name", "v"], rank_col="r", pin=False)
     bounds = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"),
                                                F.min("r").alias("first"))
@@ -77,33 +82,29 @@ def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def column_stats(df: DataFrame, columns: list[str], approx_median: bool = False,
                  relative_error: float = 0.001) -> DataFrame:
-    """n, min, max, mean and median of each column, NaN counting as NULL.
+    """n, min, max, mean and median of each column, NaN counting as NULL; all
+    NULL (n = 0) for a column without values.
 
-    The mean is an exact decimal sum over the count, so the order in which
-    partitions are summed cannot change it. ``approx_median`` swaps the exact
-    median for ``percentile_approx`` with the given relative rank error.
+    The values are stacked once and every statistic reads them. The mean is
+    an exact decimal sum over the count, so the order in which partitions are
+    summed cannot change it. ``approx_median`` swaps the exact median for
+    ``percentile_approx`` with the given relative rank error.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = nan_to_null(F.col(c)).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
-                 F.sum(v.try_cast("decimal(38,18)")).alias(f"sum{i}")]
-        if approx_median:
-            accuracy = max(1, int(round(1.0 / relative_error)))
-            aggs.append(F.percentile_approx(v, 0.5, accuracy).alias(f"med{i}"))
-    one = df.agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("n"),
-        F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"),
-        F.col(f"sum{i}").alias("_sum"),
-        (F.col(f"med{i}") if approx_median else F.lit(None).cast("double")).alias("median"))
-        for i, c in enumerate(columns)]))
-    stats = one.select(rows.alias("x")).select("x.*").withColumn(
-        "mean", F.when(F.col("n") > 0, F.col("_sum").cast("double") / F.col("n"))).drop("_sum")
+    stacked = stacked_values(df, columns)
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("n"), F.min("v").alias("min"),
+            F.max("v").alias("max"), F.sum(F.col("v").try_cast("decimal(38,18)")).alias("_sum")]
+    if approx_median:
+        accuracy = max(1, int(round(1.0 / relative_error)))
+        aggs.append(F.percentile_approx("v", 0.5, accuracy).alias("median"))
+    stats = stacked.groupBy("column_name").agg(*aggs)
     if not approx_median:
-        stats = stats.drop("median").join(F.broadcast(exact_medians(df, columns)),
-                                          "column_name", "left")
-    return stats.select("column_name", "n", "min", "max", "mean", "median")
+        stats = stats.join(exact_medians(stacked), "column_name", "left")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = F.broadcast(names).join(stats, "column_name", "left")
+    return out.select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "min", "max",
+        F.when(F.col("n") > 0, F.col("_sum").cast("double") / F.col("n")).alias("mean"),
+        "median")
 
 
 def category_counts(df: DataFrame, col: str = "category") -> DataFrame:

@@ -20,6 +20,7 @@ BASE_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 WAREHOUSE_CONF = "fxstar.warehouse.dir"
@@ -44,7 +45,7 @@ def build_session(master: str = "local[*]", app_name: str = "fxstar",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in BASE_CONF.items():
-        if not key.startswith("spark.ui"):
+        if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     if checkpoint_dir is not None and not checkpoint_root(spark, required=False):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
