@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       upper_bound: DataFrame | None = None, extra_rows: int = 0) -> DataFrame:
     """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the side is
-    returned unchanged, so the planner shuffles it (and adaptive execution can
-    still switch to a broadcast from the measured shuffle size).
+    The rows counted are ``df``'s own, or those of ``upper_bound`` (plus
+    ``extra_rows``) when the caller names a cheaper input that has at least as
+    many rows -- for instance the raw rows a dedup reduces. The check reads at
+    most ``max_rows + 1`` rows. Beyond the bound the side is returned unchanged,
+    so the planner shuffles it (and adaptive execution can still switch to a
+    broadcast from the measured shuffle size).
     """
-    n = df.limit(max_rows + 1).count()
+    counted = df if upper_bound is None else upper_bound
+    n = counted.limit(max_rows + 1).count() + extra_rows
     return F.broadcast(df) if n <= max_rows else df

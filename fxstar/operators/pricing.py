@@ -103,13 +103,19 @@ def consolidate(products: DataFrame, fx: DataFrame, extras: DataFrame,
     own = None if fx_is_clean else cleaned_local_rates(fx, currency)
     rates = local_rates(fx, currency, run_date, rates=own)
     e = extras_for_join(clean(extras), p.columns)
-    joined = p.join(broadcast_if_small(rates), on="date", how="left")
     if extras_on_date:
         e = e.filter(F.col("date_extra").isNotNull())
+    # Cleaned rows never outnumber the raw rows they come from, so the raw
+    # rows (one more for the fallback rate) bound each side's size.
+    raw_rates = fx.filter(F.col("quote_currency") == F.lit(currency))
+    rates = broadcast_if_small(rates, upper_bound=raw_rates, extra_rows=1)
+    e = broadcast_if_small(e, upper_bound=extras)
+    joined = p.join(rates, on="date", how="left")
+    if extras_on_date:
         cond = [joined["product_id"] == e["product_id"], joined["date"] == e["date_extra"]]
-        joined = joined.join(broadcast_if_small(e), on=cond, how="left").drop(e["product_id"])
+        joined = joined.join(e, on=cond, how="left").drop(e["product_id"])
     else:
-        joined = joined.join(broadcast_if_small(e), on="product_id", how="left")
+        joined = joined.join(e, on="product_id", how="left")
     out = joined.transform(lambda d: with_local_price(d, currency)).transform(
         lambda d: stamp_metadata(d, run_ts))
     return order_columns(out)

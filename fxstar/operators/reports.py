@@ -60,24 +60,35 @@ def stacked_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return stacked.checkpoint(eager=True)
 
 
-def exact_medians(stacked: DataFrame) -> DataFrame:
+def exact_medians(stacked: DataFrame, counts: dict[str, int]) -> DataFrame:
     """Exact median per column of stacked values (mean of the two middle values
-    for even counts), as (column_name, median).
-
-    Values are ranked with a range-partitioned sort instead of being gathered
-    into one task, so memory per task stays bounded by one partition however
-    many values there are.
+    for even counts), as (column_name, median). ``counts`` holds each column's
+    number of values.
+
+    Values are ranked with a range-partitioned sort, pinned once, instead of
+    being gathered into one task, so memory per task stays bounded by one
+    partition however many values there are. Sorted by (column, value), a
+    column's values hold the ranks after all earlier columns' values, so the
+    middle ranks follow from the counts alone.
     """
-    ranked = dense_positions(stacked, ["column_name", "v"], rank_col="r", pin=False)
-    bounds = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"),
-                                               F.min("r").alias("first"))
-    middle = bounds.select(
-        "column_name",
-        (F.col("first") + F.floor((F.col("n") - 1) / 2)).alias("lo"),
-        (F.col("first") + F.floor(F.col("n") / 2)).alias("hi"))
-    picked = ranked.join(F.broadcast(middle), "column_name").filter(
-        (F.col("r") == F.col("lo")) | (F.col("r") == F.col("hi")))
-    return picked.groupBy("column_name").agg(F.avg("v").alias("median"))
+    spark = stacked.sparkSession
+    targets, offset = [], 0
+    for name in sorted(counts):
+        n = counts[name]
+        if n:
+            targets += [(name, offset + (n - 1) // 2 + 1), (name, offset + n // 2 + 1)]
+        offset += n
+    if not targets:
+        return spark.createDataFrame([], "column_name string, median double")
+    wanted = spark.createDataFrame(list(dict.fromkeys(targets)), "column_name string, r long")
+    ranked = dense_positions(stacked, ["column_name", "v"], rank_col="r")
+    picked = ranked.join(F.broadcast(wanted), ["column_name", "r"])
+    weights = F.broadcast(spark.createDataFrame(
+        [(c, r, targets.count((c, r))) for c, r in dict.fromkeys(targets)],
+        "column_name string, r long, w int"))
+    return (picked.join(weights, ["column_name", "r"])
+                  .groupBy("column_name")
+                  .agg((F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("median")))
 
 
 def column_stats(df: DataFrame, columns: list[str], approx_median: bool = False,
@@ -98,7 +109,9 @@ def column_stats(df: DataFrame, columns: list[str], approx_median: bool = False,
         aggs.append(F.percentile_approx("v", 0.5, accuracy).alias("median"))
     stats = stacked.groupBy("column_name").agg(*aggs)
     if not approx_median:
-        stats = stats.join(exact_medians(stacked), "column_name", "left")
+        stats = stats.checkpoint(eager=True)
+        counts = {r.column_name: int(r.n) for r in stats.select("column_name", "n").collect()}
+        stats = stats.join(F.broadcast(exact_medians(stacked, counts)), "column_name", "left")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     out = F.broadcast(names).join(stats, "column_name", "left")
     return out.select(

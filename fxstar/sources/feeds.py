@@ -55,11 +55,12 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
 def first_full_date(feeds: "Feeds"):
     """Earliest date on which all three feeds have rows (NULL dates never count);
     the earliest price date when there is none."""
-    days = [df.select("date").filter(F.col("date").isNotNull()).distinct()
-            for df in (feeds.products, feeds.fx, feeds.extras)]
-    common = days[0].join(days[1], "date", "left_semi").join(days[2], "date", "left_semi")
-    first = common.agg(F.min("date")).first()[0]
-    return first if first is not None else first_feed_date(feeds.products)
+    tagged = [df.select("date", F.lit(i).alias("_feed")).filter(F.col("date").isNotNull())
+              for i, df in enumerate((feeds.products, feeds.fx, feeds.extras))]
+    union = tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
+    per_day = union.groupBy("date").agg(F.count_distinct("_feed").alias("_n"))
+    full = per_day.agg(F.min(F.when(F.col("_n") == 3, F.col("date")))).first()[0]
+    return full if full is not None else first_feed_date(feeds.products)
 
 
 def first_feed_date(products: DataFrame):
