@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from fxstar.functions.dates import as_date, midnight_after
 from fxstar.operators.pricing import DEFAULT_CURRENCY
 from fxstar.sources.feeds import Feeds, first_full_date
