@@ -479,6 +479,106 @@ SELECT CAST((SELECT count(*) FROM cons) AS BIGINT) AS n_rows, 14 AS n_columns,
         FROM (SELECT category, count(*) AS n FROM cons WHERE category IS NOT NULL
               GROUP BY category)) AS category_counts"""
 
+# Every date's staging, as that date's daily run would stage it: the day's
+# local rate (1.0 when the day has none) and the day's extras.
+_HISTORY = f"""WITH RECURSIVE {_RUN},
+{_CLEAN},
+hist_rates AS (SELECT date, fx_rate FROM fx_clean WHERE quote_currency = 'ARS' AND date IS NOT NULL),
+hist AS (
+  SELECT p.product_id, p.name, p.category, p.price_usd, coalesce(r.fx_rate, 1.0) AS fx_rate,
+         round_even(p.price_usd * coalesce(r.fx_rate, 1.0) * 100, 0) / 100 AS price_local,
+         'ARS' AS local_currency, p.date, p.landed_at, e.rating, e.volume, '1.0' AS pipeline_version
+  FROM p_clean p LEFT JOIN hist_rates r ON p.date = r.date
+  LEFT JOIN e_clean e ON p.product_id = e.product_id AND p.date = e.date
+  WHERE p.date IS NOT NULL),
+staged_all AS (
+  SELECT product_id, name, category, TRY_CAST(CAST(price_usd AS VARCHAR) AS DECIMAL(18,4)) AS price_usd,
+         TRY_CAST(CAST(fx_rate AS VARCHAR) AS DECIMAL(18,6)) AS fx_rate,
+         TRY_CAST(CAST(price_local AS VARCHAR) AS DECIMAL(18,2)) AS price_local, local_currency,
+         rating, TRY_CAST(CAST(volume AS VARCHAR) AS DECIMAL(18,2)) AS volume, date, landed_at,
+         pipeline_version
+  FROM hist WHERE {_FITS}),
+reps AS (
+  SELECT product_id, date, name, category, price_usd AS price FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, date
+      ORDER BY landed_at DESC NULLS LAST, price_usd DESC NULLS LAST, name ASC NULLS LAST,
+               category ASC NULLS LAST) AS rn
+    FROM staged_all) WHERE rn = 1),
+init AS (SELECT * FROM product_versions WHERE is_current = 1),
+init_close AS (
+  SELECT i.product_key, min(r.date) AS closed_on
+  FROM init i JOIN reps r ON r.product_id = i.product_id
+  WHERE coalesce(i.name <> r.name OR i.category <> r.category OR abs(i.base_price - r.price) > 0.01,
+                 false)
+  GROUP BY i.product_key),
+init_state AS (
+  SELECT i.product_id, count(*) AS n_init, count(c.closed_on) AS n_closed,
+         max(c.closed_on) AS last_close
+  FROM init i LEFT JOIN init_close c ON i.product_key = c.product_key GROUP BY i.product_id),
+first_rep AS (SELECT product_id, min(date) AS first_date FROM reps GROUP BY product_id),
+starts AS (
+  SELECT r.product_id, r.date, r.name, r.category, r.price
+  FROM reps r JOIN first_rep f ON r.product_id = f.product_id
+  LEFT JOIN init_state s ON r.product_id = s.product_id
+  WHERE (s.product_id IS NULL AND r.date = f.first_date)
+     OR (s.n_init = s.n_closed AND r.date = s.last_close)),
+chain(product_id, date, name, category, price) AS (
+  SELECT * FROM starts
+  UNION ALL
+  SELECT c.product_id, r.date, r.name, r.category, r.price
+  FROM chain c JOIN reps r ON r.product_id = c.product_id AND r.date > c.date
+   AND coalesce(c.name <> r.name OR c.category <> r.category OR abs(c.price - r.price) > 0.01, false)
+  QUALIFY row_number() OVER (PARTITION BY c.product_id, c.date ORDER BY r.date) = 1),
+opened AS (
+  SELECT product_id, name, category, price AS base_price, date AS valid_from,
+         CAST(lead(date) OVER (PARTITION BY product_id ORDER BY date) - INTERVAL 1 DAY AS DATE)
+           AS valid_to,
+         CAST(CASE WHEN lead(date) OVER (PARTITION BY product_id ORDER BY date) IS NULL
+                   THEN 1 ELSE 0 END AS SMALLINT) AS is_current
+  FROM chain),
+bf AS (
+  SELECT * FROM product_versions WHERE is_current IS DISTINCT FROM 1
+  UNION ALL
+  SELECT i.product_key, i.product_id, i.name, i.category, i.base_price, i.valid_from,
+         CASE WHEN c.closed_on IS NOT NULL THEN CAST(c.closed_on - INTERVAL 1 DAY AS DATE)
+              ELSE i.valid_to END,
+         CASE WHEN c.closed_on IS NOT NULL THEN CAST(0 AS SMALLINT) ELSE i.is_current END,
+         i.created_at,
+         CASE WHEN c.closed_on IS NOT NULL THEN (SELECT run_ts FROM run) ELSE i.updated_at END
+  FROM init i LEFT JOIN init_close c ON i.product_key = c.product_key
+  UNION ALL
+  SELECT (SELECT coalesce(max(product_key), 0) FROM product_versions)
+           + row_number() OVER (ORDER BY valid_from, product_id),
+         product_id, name, category, base_price, valid_from, valid_to, is_current,
+         (SELECT run_ts FROM run), (SELECT run_ts FROM run)
+  FROM opened)
+"""
+
+BACKFILLED_DIMENSION_SQL = _HISTORY + "SELECT * FROM bf"
+
+BACKFILLED_FACTS_SQL = _HISTORY + """
+SELECT (SELECT coalesce(max(sale_id), 0) FROM price_facts) + row_number() OVER (
+         ORDER BY date_key NULLS FIRST, product_key NULLS FIRST, price_usd NULLS FIRST,
+                  fx_rate NULLS FIRST, price_local NULLS FIRST, volume NULLS FIRST,
+                  local_currency NULLS FIRST, rating NULLS FIRST, pipeline_version NULLS FIRST)
+         AS sale_id, product_key, date_key, price_usd, fx_rate, price_local, volume, local_currency,
+       rating, (SELECT run_ts FROM run) AS loaded_at, pipeline_version
+FROM (SELECT b.product_key, CAST(strftime(s.date, '%Y%m%d') AS INTEGER) AS date_key, s.*
+      FROM staged_all s JOIN bf b ON s.product_id = b.product_id AND s.date >= b.valid_from
+       AND (b.valid_to IS NULL OR s.date <= b.valid_to))"""
+
+VERSIONS_OPENED_PER_DAY_SQL = _HISTORY + """,
+new_rows AS (SELECT * FROM bf WHERE product_key NOT IN (SELECT product_key FROM product_versions)),
+firsts AS (
+  SELECT product_id, min(valid_from) AS valid_from FROM new_rows
+  WHERE product_id NOT IN (SELECT product_id FROM product_versions) GROUP BY product_id)
+SELECT n.valid_from, CAST(count(*) AS BIGINT) AS opened,
+       CAST(coalesce(max(f.k), 0) AS BIGINT) AS new_products,
+       CAST(count(*) - coalesce(max(f.k), 0) AS BIGINT) AS changed
+FROM new_rows n LEFT JOIN (SELECT valid_from, count(*) AS k FROM firsts GROUP BY valid_from) f
+  ON n.valid_from = f.valid_from
+GROUP BY n.valid_from"""
+
 SQL_BY_QUERY = {
     "clean_feed": CLEANED_PRICE_FEED_SQL,
     "cleaning_counts": CLEANING_COUNTS_SQL,
@@ -514,4 +614,7 @@ SQL_BY_QUERY = {
     "transform": CONSOLIDATED_SUMMARY_SQL,
     "consolidate_stream": CONSOLIDATED_PRICES_SQL,
     "rates_stream": RATE_FX_SQL,
+    "scd2_backfill": BACKFILLED_DIMENSION_SQL,
+    "fact_backfill": BACKFILLED_FACTS_SQL,
+    "versions_opened_per_day": VERSIONS_OPENED_PER_DAY_SQL,
 }
