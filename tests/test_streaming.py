@@ -6,6 +6,7 @@ import shutil
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -89,7 +90,9 @@ def _facts_by_version(fact_df, dim_df):
     return Counter(tuple(r) for r in joined.select(*cols).collect())
 
 
-def test_incremental_load_equals_backfill_across_restart(spark, sf001, scratch):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_incremental_load_equals_backfill_across_restart(spark, request, folder, scratch):
+    sf001 = request.getfixturevalue(folder)
     paths = split_files(f"{sf001}/price_quotes.parquet", "landed_at", 3, scratch,
                         repeat_first_rows=20)
     landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out"
