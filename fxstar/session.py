@@ -48,17 +48,29 @@ def build_session(master: str = "local[*]", app_name: str = "fxstar",
         if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     if checkpoint_dir is not None and not checkpoint_root(spark, required=False):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def _setting(spark: SparkSession, key: str) -> str | None:
+    try:
+        return spark.conf.get(key, None) or None
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session (one machine) without one gets a fresh local folder; on a
+    cluster the setting must name a shared folder, so its absence is an error.
+    """
+    root = _setting(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    if not root and required and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        root = tempfile.mkdtemp(prefix="fxstar-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root and required:
         raise RuntimeError("spark.checkpoint.dir is not set; fxstar needs a shared folder "
                            "for checkpoints and warehouse output")
@@ -70,7 +82,7 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 def warehouse_root(spark: SparkSession) -> str:
     """Where jobs keep their tables: ``fxstar.warehouse.dir`` when set, else a
     ``fxstar-warehouse`` folder beside the checkpoints."""
-    root = spark.conf.get(WAREHOUSE_CONF, None)
+    root = _setting(spark, WAREHOUSE_CONF)
     if root:
         return root.rstrip("/")
     return checkpoint_root(spark).rstrip("/") + "/fxstar-warehouse"
