@@ -1,4 +1,4 @@
-"""Reference SQL for the table-level jobs, in DuckDB's dialect, over views named
+"""Expected-result SQL for the table-level jobs, in DuckDB's dialect, over views named
 like the landed tables (price_quotes, fx_quotes, product_extras, rate_payloads,
 product_versions, price_facts).
 

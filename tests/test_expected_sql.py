@@ -1,4 +1,4 @@
-"""Each table-level job against its reference SQL run by DuckDB on the same tables."""
+"""Each table-level job against its expected-result SQL run by DuckDB on the same tables."""
 
 import pytest
 
