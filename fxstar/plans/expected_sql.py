@@ -579,6 +579,32 @@ FROM new_rows n LEFT JOIN (SELECT valid_from, count(*) AS k FROM firsts GROUP BY
   ON n.valid_from = f.valid_from
 GROUP BY n.valid_from"""
 
+PARSED_PAYLOADS_SQL = f"""
+WITH base AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS jbody FROM rate_payloads),
+located AS (
+  SELECT DISTINCT payload_id, endpoint, url, status, error, body, fetched_at, jbody,
+         CASE WHEN json_type(jbody, '$.rates') = 'OBJECT' THEN 'rates'
+              WHEN json_type(jbody, '$.data.rates') = 'OBJECT' THEN 'data.rates' END AS rates_at
+  FROM base),
+entries AS (
+  SELECT l.payload_id, l.body, l.fetched_at, k.key, {_NUMERIC} AS v
+  FROM located l, json_each(l.jbody, CASE WHEN l.rates_at = 'rates' THEN '$.rates'
+                                          ELSE '$.data.rates' END) k
+  WHERE l.rates_at IS NOT NULL),
+maps AS (
+  SELECT l.payload_id, l.body, l.fetched_at, l.rates_at,
+         CASE WHEN l.rates_at IS NOT NULL THEN
+           map_from_entries(coalesce(list(struct_pack(k := e.key, v := e.v))
+                                     FILTER (WHERE e.key IS NOT NULL), [])) END AS rates
+  FROM located l LEFT JOIN entries e
+    ON l.payload_id = e.payload_id AND l.body IS NOT DISTINCT FROM e.body
+   AND l.fetched_at = e.fetched_at
+  GROUP BY l.payload_id, l.body, l.fetched_at, l.rates_at)
+SELECT b.payload_id, b.endpoint, b.url, b.status, b.error, b.fetched_at, m.rates_at, m.rates,
+       CAST(CASE WHEN m.rates IS NOT NULL THEN cardinality(m.rates) END AS INTEGER) AS n_rates
+FROM base b JOIN maps m ON b.payload_id = m.payload_id AND b.body IS NOT DISTINCT FROM m.body
+ AND b.fetched_at = m.fetched_at"""
+
 SQL_BY_QUERY = {
     "clean_feed": CLEANED_PRICE_FEED_SQL,
     "cleaning_counts": CLEANING_COUNTS_SQL,
@@ -617,4 +643,5 @@ SQL_BY_QUERY = {
     "scd2_backfill": BACKFILLED_DIMENSION_SQL,
     "fact_backfill": BACKFILLED_FACTS_SQL,
     "versions_opened_per_day": VERSIONS_OPENED_PER_DAY_SQL,
+    "payload_scan": PARSED_PAYLOADS_SQL,
 }
