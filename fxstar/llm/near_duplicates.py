@@ -8,9 +8,9 @@ once for each place it may differ in, with that place left out, which finds ever
 within that distance. At an overlap of 0.85, fewer than one pair in a million lies beyond.
 
 Pairs are never all listed. Documents with equal sets count as one. Each is first compared
-with the earliest document it shares a key with; only those that remain apart from others
-under the same key are compared with these, and only where the shingles that they share
-with nobody leave room for a link. Links are confirmed on full sets.
+with the earliest document it shares a key with. Those that remain apart from others under
+the same key are compared with these only if they share a rare shingle, or if the overlap
+can be large enough without any. Links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from fxstar.llm.text import Texts, mix, ragged, segment_ids, slices, span_hashes
 SHINGLE = 5
 CHUNKS, CHUNK = 8, 5
 MAX_DISTANCE = 2 * CHUNKS - 1
+#: A shingle is rare if at most so many of the sets still to be compared have it.
+RARE = 32
 
 _random = np.random.default_rng(7)
 _XORS = _random.integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64)
@@ -103,16 +105,15 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b"), run, "a long, b long")
 
 
-def _private(texts: DataFrame) -> DataFrame:
-    """``set_id`` and ``private``: how many shingles of the set no other set here has."""
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """``set_id`` and ``shingle`` for the shingles that at most ``RARE`` of these sets have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in slices(batches):
             hashes, offsets = shingle_sets(part)
             yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(segment_ids(np.diff(offsets)))),
                                               pa.array(hashes.view(np.int64))], ["set_id", "shingle"])
-    return (map_arrow(texts.select("set_id", "text"), run, "set_id long, shingle long")
-            .groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1")
-            .groupBy("set_id").agg(F.count("*").alias("private")))
+    shingles = map_arrow(texts.select("set_id", "text"), run, "set_id long, shingle long")
+    return shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") <= RARE), "shingle")
 
 
 def _room(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -149,17 +150,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
               .select("lookup", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
     split = placed.groupBy("lookup").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = pin(placed.join(split.select("lookup"), "lookup"))
-    private = _private(texts.join(apart.select("set_id").distinct(), "set_id"))
-    shared = F.col("n") - F.coalesce("private", F.lit(0))
-    apart = pin(apart.join(private, "set_id", "left").select("lookup", "set_id", "root", "n", shared.alias("shared"))
-                .where(_room(F.col("shared"), F.col("n"), F.col("shared"), percent)))
-    a, b = apart.alias("a"), apart.alias("b")
-    rest = (a.join(b, (F.col("a.lookup") == F.col("b.lookup")) & (F.col("a.root") != F.col("b.root"))
-                   & (F.col("a.set_id") < F.col("b.set_id"))
-                   & _room(F.least("a.shared", "b.shared"), F.col("a.n"), F.col("b.n"), percent))
-            .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-            .join(stars.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), ["a", "b"], "left_anti")
-            .join(stars.select(F.col("leader").alias("a"), F.col("set_id").alias("b")), ["a", "b"], "left_anti"))
+    members = apart.groupBy("set_id").agg(F.first("root").alias("root"), F.first("n").alias("n"))
+    rare = pin(_rare_shingles(texts.join(members, "set_id")).join(members, "set_id"))
+    shared = F.col("n") - F.coalesce("rare", F.lit(0))
+    common = (apart.join(rare.groupBy("set_id").agg(F.count("*").alias("rare")), "set_id", "left")
+              .select("lookup", "set_id", "root", "n", shared.alias("shared")))
+    different = (F.col("a.root") != F.col("b.root")) & (F.col("a.set_id") < F.col("b.set_id"))
+    pair = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
+    rest = (common.alias("a").join(common.alias("b"), (F.col("a.lookup") == F.col("b.lookup")) & different
+                                   & _room(F.least("a.shared", "b.shared"), F.col("a.n"), F.col("b.n"), percent)).select(*pair)
+            .unionByName(rare.alias("a").join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & different
+                                              & _room(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent)).select(*pair)).distinct())
     more = pin(_confirm(rest, texts, percent))
     if not more.isEmpty():
         roots = components(links.unionByName(more))
