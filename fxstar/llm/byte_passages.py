@@ -19,7 +19,7 @@ from fxstar.llm.frames import keyed, map_arrow
 from fxstar.llm.repeats import Passages, covered, repeated_spans
 from fxstar.llm.text import Texts, slices, window_hashes
 
-LEAD_BYTES = 16
+SEED_BYTES = 16
 
 
 def sort_suffixes(data: np.ndarray, places: np.ndarray, length: int, hashes: np.ndarray) -> np.ndarray:
@@ -56,14 +56,14 @@ def remove_passages(docs: DataFrame, window: int = 100) -> DataFrame:
     with a smaller id, or earlier in the same one, whatever was removed there. Null ids come before
     all others; rows that share an id are ordered by their texts' hash. A null text is empty.
     """
-    rule = Passages(window, min(LEAD_BYTES, window), words=False, across=False)
+    rule = Passages(window, min(SEED_BYTES, window), words=False, across=False)
 
     def same_windows(texts: Texts, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         return sort_suffixes(texts.data, places, window, window_hashes(symbols, window)[places])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
-            gone = covered(rows.column(2), texts.offsets)
+            gone = covered(rows.column(2), texts.offsets, window)
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             heads = texts.offsets[:-1][np.diff(texts.offsets) > 0]
@@ -75,11 +75,7 @@ def remove_passages(docs: DataFrame, window: int = 100) -> DataFrame:
                 [rows.column(0), *(pa.array(x, pa.int64()) for x in (np.diff(texts.offsets), count(gone), count(begins))),
                  pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    def spread(pieces: DataFrame) -> DataFrame:
-        parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return pieces.repartitionByRange(parts, "lead").sortWithinPartitions("lead")
-
-    found = repeated_spans(keyed(docs), rule, spread, same_windows)
+    found = repeated_spans(keyed(docs), rule, same_windows, by_range=True)
     spans = F.coalesce("spans", F.array().cast("array<struct<from:long,to:long>>"))
     return map_arrow(found.select("doc_id", "text", spans.alias("spans")), run,
                      "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -2,10 +2,9 @@
 
 A text is a row of symbols: words, or bytes. Each run of ``window`` symbols chooses one of
 the short seeds inside it by content alone, so equal windows choose equal seeds. Windows
-next to each other mostly choose the same one and travel as one piece of text. Only pieces
-whose seed occurs elsewhere travel at all, and equal pieces are merged on the way, so
-passages with very many copies cost little more than others. Pieces with equal seeds meet
-in one partition, where their windows are compared.
+next to each other mostly choose the same one and travel as one piece of text, and only
+pieces whose seed occurs elsewhere travel at all. Pieces with equal seeds meet in one
+partition, where their windows are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from fxstar.llm.frames import map_arrow
 from fxstar.llm.text import SPACE, Texts, mix, segment_ids, slices, span_hashes, window_hashes
 
-#: Bytes of pieces that a task compares at a time, whole seeds at least.
+#: Bytes of pieces that a task takes in before it compares them.
 CHUNK_BYTES = 4 << 20
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -42,6 +41,15 @@ class Passages:
             return texts.word_hashes(), texts.word_offsets
         return texts.codes(), texts.offsets
 
+    def leads(self, texts: Texts, places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """What seeds are sorted by: a word seed's hash, or the first eight bytes of a byte seed."""
+        if self.words:
+            return seeds.view(np.int64)
+        lead = np.zeros(len(places), np.uint64)
+        for i in range(min(8, self.seed)):
+            lead = (lead << np.uint64(8)) | texts.data[places + i]
+        return (lead ^ np.uint64(1 << 63)).view(np.int64)
+
     def runs(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Runs of windows that chose the same seed: text, first window, number of windows,
         the seed's place and its hash. Places count from the first text's first symbol."""
@@ -67,40 +75,46 @@ class Passages:
 
 
 def _seeds(docs: DataFrame, rule: Passages) -> DataFrame:
+    """The seeds of each document: ``n`` runs chose a seed, ``lead`` is what it is sorted by."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
-            of, _, _, _, seeds = rule.runs(*rule.symbols(texts))
-            of = pa.array(of)
-            yield pa.RecordBatch.from_arrays([rows.column(0).take(of), rows.column(1).take(of), pa.array(seeds.view(np.int64))],
-                                             ["key", "doc_id", "seed"])
-    return map_arrow(docs.select("key", "doc_id", "text"), run, "key long, doc_id long, seed long")
-
-
-def _pieces(marked: DataFrame, rule: Passages, with_text: bool) -> DataFrame:
-    """One row per run whose seed is among the document's ``seeds``. ``lead`` is the text of
-    the seed, ``piece`` that of the whole run, ``piece_id`` a hash of it."""
+            of, _, _, place, seeds = rule.runs(*rule.symbols(texts))
+            order = np.lexsort((seeds, of))
+            of, place, seeds = of[order], place[order], seeds[order]
+            first = np.flatnonzero(np.concatenate([[True], (seeds[1:] != seeds[:-1]) | (of[1:] != of[:-1])])[:len(of)])
+            n = np.diff(np.append(first, len(of)))
+            of, place, seeds = pa.array(of[first]), place[first], seeds[first]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(of), rows.column(1).take(of), pa.array(seeds.view(np.int64)), pa.array(n),
+                 pa.array(rule.leads(texts, place, seeds))], ["key", "text_id", "seed", "n", "lead"])
+    return map_arrow(docs.select("key", F.xxhash64("text", F.length("text")).alias("text_id"), "text"), run,
+                     "key long, text_id long, seed long, n long, lead long")
+
+
+def _pieces(marked: DataFrame, rule: Passages, splitters: np.ndarray | None) -> DataFrame:
+    """One row per run whose seed is among the document's ``seeds``: ``piece`` is its text,
+    ``lead`` what it is sorted by and ``part`` where it goes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             symbols, offsets = rule.symbols(texts)
             of, first, counts, place, seeds = rule.runs(symbols, offsets)
-            wanted = rows.column(3).flatten().to_numpy(zero_copy_only=False)
-            hit = np.isin(seeds.view(np.int64), wanted)
+            hit = np.isin(seeds.view(np.int64), rows.column(3).flatten().to_numpy(zero_copy_only=False))
             of, first, counts, place, seeds = of[hit], first[hit], counts[hit], place[hit], seeds[hit]
             last = first + counts + rule.window - 2
-            ids = mix(span_hashes(symbols, first, last + 1) + counts.astype(np.uint64))
-            columns = [rows.column(0).take(pa.array(of)), rows.column(1).take(pa.array(of)), pa.array(seeds.view(np.int64)),
-                       pa.array(ids.view(np.int64)), pa.array(first - offsets[of]), pa.array(counts)]
-            names = ["key", "doc_id", "seed", "piece_id", "start", "windows"]
-            if with_text:
-                data, begins, ends = packed(texts) if rule.words else (texts.data.tobytes(), None, None)
-                at = lambda a, b: (begins[a], ends[b]) if rule.words else (a, b + 1)
-                cut = lambda a, b: pa.array([data[i:j] for i, j in zip(*(x.tolist() for x in at(a, b)))], pa.binary())
-                columns += [cut(place, place + rule.seed - 1), cut(first, last)]
-                names += ["lead", "piece"]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    schema = "key long, doc_id long, seed long, piece_id long, start long, windows long"
-    return map_arrow(marked.select("key", "doc_id", "text", "seeds"), run, schema + ", lead binary, piece binary" * with_text)
+            lead = rule.leads(texts, place, seeds)
+            part = lead if splitters is None else np.searchsorted(splitters, lead, "right")
+            if rule.words:
+                data, begins, ends = packed(texts)
+                first_byte, end_byte = begins[first], ends[last]
+            else:
+                data, first_byte, end_byte = texts.data.tobytes(), first, last + 1
+            cut = [data[i:j] for i, j in zip(first_byte.tolist(), end_byte.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(pa.array(of)), rows.column(1).take(pa.array(of)), pa.array(first - offsets[of]),
+                 pa.array(lead), pa.array(part), pa.array(cut, pa.binary())], ["key", "doc", "start", "lead", "part", "piece"])
+
+    return map_arrow(marked.select("key", F.coalesce("doc_id", F.lit(-2**63)).alias("doc"), "text", "seeds"), run,
+                     "key long, doc long, start long, lead long, part long, piece binary")
 
 
 def packed(texts: Texts) -> tuple[bytes, np.ndarray, np.ndarray]:
@@ -114,88 +128,107 @@ def packed(texts: Texts) -> tuple[bytes, np.ndarray, np.ndarray]:
 
 
 def _compare(rule: Passages, same_windows: Callable) -> Callable:
-    """Compare the windows of pieces that arrive in order of their leads. Gives each piece the
-    spans of symbols, counted from its start, that an earlier piece holds as well."""
-    def judged(rows: pa.Table) -> pa.RecordBatch:
+    """Compare the windows of pieces that arrive by lead, and within it from the earliest place
+    to the last. Of equal pieces only the first is held, however many follow."""
+    def judged(rows: pa.Table, known: int) -> tuple[pa.RecordBatch, np.ndarray]:
+        """Spans for the rows from ``known`` on, and the rows that are the first of their kind."""
         texts = Texts(rows["piece"].combine_chunks())
+        doc, key, start = (rows[c].to_numpy() for c in ("doc", "key", "start"))
+        _, first, kind = np.unique(span_hashes(texts.codes(), texts.offsets[:-1], texts.offsets[1:]), return_index=True, return_inverse=True)
+        firsts = np.sort(first)
+        texts = Texts(rows["piece"].combine_chunks().take(pa.array(firsts)))
         symbols, offsets = rule.symbols(texts)
         counts = np.maximum(np.diff(offsets) - rule.window + 1, 0)
         of = segment_ids(counts)
         inner = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
         group = same_windows(texts, symbols, offsets[of] + inner)
-        doc, key, start = (rows[c].to_numpy() for c in ("doc", "first_key", "first_start"))
         if rule.across:
-            _, rank = np.unique(doc, return_inverse=True)
-            rank = rank[of]
+            rank = np.unique(doc[firsts], return_inverse=True)[1][of]
         else:
-            order = np.lexsort((start[of] + inner, key[of], doc[of]))
+            order = np.lexsort((start[firsts][of] + inner, key[firsts][of], doc[firsts][of]))
             rank = np.empty(len(of), np.int64)
             rank[order] = np.arange(len(of))
         least = np.full(group.max(initial=-1) + 1, len(of), np.int64)
         np.minimum.at(least, group, rank)
         gone = least[group] < rank
-        edge = np.flatnonzero(gone & np.concatenate([[True], ~gone[:-1] | (of[1:] != of[:-1])])[:len(gone)])
-        stop = np.flatnonzero(gone & np.concatenate([~gone[1:] | (of[1:] != of[:-1]), [True]])[:len(gone)])
-        bounds = np.searchsorted(of[edge], np.arange(len(texts) + 1)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(x)) for x in (inner[edge], inner[stop] + rule.window)]
-        return pa.RecordBatch.from_arrays([*(rows[c].combine_chunks() for c in ("seed", "piece_id", "doc", "first_key", "first_start", "rows")),
-                                           *lists], ["seed", "piece_id", "doc", "first_key", "first_start", "rows", "from", "to"])
+        new = np.concatenate([[True], of[1:] != of[:-1]])[:len(of)]
+        edge = np.flatnonzero(gone & (new | ~np.concatenate([[False], gone[:-1]])[:len(of)]))
+        stop = np.flatnonzero(gone & (np.append(new[1:], True)[:len(of)] | ~np.append(gone[1:], False)[:len(of)]))
+
+        # Later copies of a piece go as a whole, or like the first if that is in the same document.
+        own = first[kind]
+        at = np.searchsorted(firsts, own)
+        whole = (doc > doc[own]) if rule.across else np.arange(len(doc)) != own
+        lengths = counts + rule.window - 1
+        some = np.searchsorted(of[edge], np.arange(len(firsts) + 1))
+        n = np.where(whole, 1, np.diff(some)[at])
+        n[:known] = 0
+        row = np.repeat(np.arange(len(n)), n)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        pick = np.minimum(some[at[row]] + nth, max(0, len(edge) - 1))
+        lows, highs = (inner[edge], inner[stop] + rule.window) if len(edge) else (np.zeros(1, np.int64), np.zeros(1, np.int64))
+        low, high = np.where(whole[row], 0, lows[pick]), np.where(whole[row], lengths[at[row]], highs[pick])
+        return pa.RecordBatch.from_arrays([pa.array(key[row]), pa.array(start[row] + low), pa.array(start[row] + high)], ["key", "from", "to"]), firsts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, known = [], 0, 0
         for batch in batches:
-            lead = batch.column(0)
-            codes = lead.dictionary_encode().indices.to_numpy()
-            cuts = [0, *(np.flatnonzero(codes[1:] != codes[:-1]) + 1).tolist(), batch.num_rows] if batch.num_rows else []
-            for a, b in zip(cuts, cuts[1:]):
-                if size > CHUNK_BYTES and held[-1].column(0)[-1] != lead[a]:
-                    yield judged(pa.Table.from_batches(held))
-                    held, size = [], 0
-                held.append(batch.slice(a, b - a))
-                offsets = np.frombuffer(batch.column(1).buffers()[1], np.int32)[batch.column(1).offset:]
-                size += int(offsets[b] - offsets[a])
+            for at in range(0, batch.num_rows, 2000):
+                held.append(batch.slice(at, 2000))
+                size += held[-1].column(4).nbytes
+                if size > CHUNK_BYTES:
+                    rows = pa.Table.from_batches(held)
+                    out, firsts = judged(rows, known)
+                    yield out
+                    lead = rows["lead"].to_numpy()
+                    rows = rows.take(pa.array(firsts[lead[firsts] == lead[-1]])).combine_chunks()
+                    held, size, known = rows.to_batches(), 0, len(rows)
         if held:
-            yield judged(pa.Table.from_batches(held))
+            yield judged(pa.Table.from_batches(held), known)[0]
     return run
 
 
-def repeated_spans(docs: DataFrame, rule: Passages, spread: Callable[[DataFrame], DataFrame], same_windows: Callable) -> DataFrame:
+def repeated_spans(docs: DataFrame, rule: Passages, same_windows: Callable, by_range: bool) -> DataFrame:
     """``docs`` (``key``, ``doc_id``, ``text``) with ``spans``: start and end, in symbols, of each
     stretch that also begins at an earlier place. Spans may overlap; null means none.
 
-    ``spread`` brings pieces with equal ``lead`` together, in order of it; ``same_windows``
-    numbers windows so that equal ones get the same number.
+    Pieces with equal leads meet in one partition: by hash, or ``by_range``, between splitters
+    taken from the leads of some documents. ``same_windows`` numbers windows so that equal
+    ones get the same number. A text that is a full copy of an earlier one goes as a whole,
+    and takes no part in the search.
     """
+    place = F.struct(F.coalesce("doc_id", F.lit(-2**63)).alias("doc"), "key")
+    ids = docs.select(F.xxhash64("text", F.length("text")).alias("text_id"), place.alias("place"))
+    firsts = ids.groupBy("text_id").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    copies = ids.join(firsts, "text_id").where("place > first").select(F.col("place.key").alias("key")).distinct()
+
     seeds = _seeds(docs, rule)
-    again = (F.min("doc_id") < F.max("doc_id")) if rule.across else F.count("*") > 1
+    again = (F.min("text_id") < F.max("text_id")) if rule.across else (F.min("text_id") < F.max("text_id")) | (F.max("n") > 1)
     shared = seeds.groupBy("seed").agg(again.alias("again")).where("again").select("seed")
-    marks = seeds.join(shared, "seed").groupBy("key").agg(F.collect_set("seed").alias("seeds"))
-    marked = docs.join(marks, "key")
-
-    distinct = (_pieces(marked, rule, True).groupBy("lead", "piece", "seed", "piece_id")
-                .agg(F.min(F.struct("doc_id", "key", "start")).alias("first"), F.count("*").alias("rows"))
-                .select("lead", "piece", "seed", "piece_id", F.coalesce("first.doc_id", F.lit(-2**63)).alias("doc"),
-                        F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start"), "rows"))
-    judged = map_arrow(spread(distinct), _compare(rule, same_windows),
-                       "seed long, piece_id long, doc long, first_key long, first_start long, rows long, from array<long>, to array<long>")
-    judged = judged.where("rows > 1 or size(from) > 0")
-    own = F.coalesce("doc_id", F.lit(-2**63)) == F.col("doc")
-    if not rule.across:
-        own &= (F.col("key") == F.col("first_key")) & (F.col("start") == F.col("first_start"))
-    whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("windows") + rule.window - 1).alias("to")))
-    parts = F.zip_with("from", "to", lambda a, b: F.struct((F.col("start") + a).alias("from"), (F.col("start") + b).alias("to")))
-    spans = (_pieces(marked, rule, False).join(judged, ["seed", "piece_id"])
-             .select("key", F.when(own, parts).otherwise(whole).alias("spans")).where("size(spans) > 0")
-             .groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    marks = (seeds.join(shared, "seed").groupBy("key").agg(F.collect_set("seed").alias("seeds"))
+             .join(copies, "key", "left_anti"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splitters = None
+    if by_range:
+        some = _seeds(docs.sample(0.02, seed=5), rule).agg(F.percentile_approx("lead", [i / parts for i in range(1, parts)] or [0.5], 1000))
+        splitters = np.unique(np.array(some.first()[0] or [], np.int64))
+    pieces = _pieces(docs.join(marks, "key"), rule, splitters)
+    found = map_arrow(pieces.repartition(parts, "part").drop("part").sortWithinPartitions("lead", "doc", "key", "start")
+                      .select("key", "doc", "start", "lead", "piece"), _compare(rule, same_windows), "key long, from long, to long")
+    everything = copies.select("key", F.lit(0).cast("long").alias("from"), F.lit(2**62).alias("to"))
+    spans = found.unionByName(everything).groupBy("key").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     return docs.join(spans, "key", "left")
 
 
-def covered(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
-    """Which symbols lie in a span. ``spans`` has one list per text."""
+def covered(spans: pa.Array, offsets: np.ndarray, window: int) -> np.ndarray:
+    """Which symbols lie in a span. ``spans`` has one list per text. Spans end with their text,
+    and a text shorter than ``window`` has none."""
     counts = np.diff(np.asarray(spans.offsets)) if len(spans) else np.zeros(0, np.int64)
     flat = spans.flatten()
     base = np.repeat(offsets[:-1], counts)
+    sizes = np.repeat(np.diff(offsets), counts)
+    sizes[sizes < window] = 0
     steps = np.zeros(offsets[-1] + 1, np.int64)
-    np.add.at(steps, base + flat.field(0).to_numpy(zero_copy_only=False), 1)
-    np.add.at(steps, base + flat.field(1).to_numpy(zero_copy_only=False), -1)
+    np.add.at(steps, base + np.minimum(flat.field(0).to_numpy(zero_copy_only=False), sizes), 1)
+    np.add.at(steps, base + np.minimum(flat.field(1).to_numpy(zero_copy_only=False), sizes), -1)
     return np.cumsum(steps[:-1]) > 0

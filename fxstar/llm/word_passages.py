@@ -18,7 +18,7 @@ from fxstar.llm.frames import keyed, map_arrow
 from fxstar.llm.repeats import Passages, covered, packed, repeated_spans
 from fxstar.llm.text import Texts, slices, window_hashes
 
-MINIMISER_WORDS = 4
+MINIMISER_WORDS = 8
 
 
 def remove_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -36,7 +36,7 @@ def remove_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             texts.find_words()
-            gone = covered(rows.column(2), texts.word_offsets)
+            gone = covered(rows.column(2), texts.word_offsets, window)
             data, begins, ends = packed(texts)
             n_removed, kept = [], []
             for i in range(len(texts)):
@@ -49,8 +49,7 @@ def remove_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(texts.n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                                               pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    spread = lambda pieces: pieces.repartition("lead").sortWithinPartitions("lead")
-    found = repeated_spans(keyed(docs), rule, spread, same_windows)
+    found = repeated_spans(keyed(docs), rule, same_windows, by_range=False)
     spans = F.coalesce("spans", F.array().cast("array<struct<from:long,to:long>>"))
     return map_arrow(found.select("doc_id", "text", spans.alias("spans")), run,
                      "doc_id long, n_words long, n_removed long, kept_text string")
