@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstar.llm.frames import map_arrow
-from fxstar.llm.text import SPACE, Texts, mix, segment_ids, slices, span_hashes, window_hashes
+from fxstar.llm.text import SPACE, Texts, ragged, segment_ids, slices, span_hashes, window_hashes
 
 #: Bytes of pieces that a task takes in before it compares them.
 CHUNK_BYTES = 4 << 20
@@ -92,8 +92,9 @@ def _seeds(docs: DataFrame, rule: Passages) -> DataFrame:
 
 
 def _pieces(marked: DataFrame, rule: Passages, splitters: np.ndarray | None) -> DataFrame:
-    """One row per run whose seed is among the document's ``seeds``: ``piece`` is its text,
-    ``lead`` what it is sorted by and ``part`` where it goes."""
+    """Runs whose seed is among the document's ``seeds``: ``piece`` is the text, ``lead`` what it is
+    sorted by and ``part`` where it goes. A piece that a document repeats travels once, with
+    the places of its repeats in ``more``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             symbols, offsets = rule.symbols(texts)
@@ -101,6 +102,14 @@ def _pieces(marked: DataFrame, rule: Passages, splitters: np.ndarray | None) ->
             hit = np.isin(seeds.view(np.int64), rows.column(3).flatten().to_numpy(zero_copy_only=False))
             of, first, counts, place, seeds = of[hit], first[hit], counts[hit], place[hit], seeds[hit]
             last = first + counts + rule.window - 2
+            ids = span_hashes(symbols, first, last + 1)
+            order = np.lexsort((first, ids, of))
+            start, ids = (first - offsets[of])[order], ids[order]
+            new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (np.diff(of[order]) > 0)])[:len(of)]
+            once = np.flatnonzero(new)
+            repeats = np.concatenate([[0], np.cumsum(~new)])[np.append(once, len(new))]
+            more = ragged(start[~new], repeats, pa.int64())
+            of, first, last, place, seeds, start = *(x[order[once]] for x in (of, first, last, place, seeds)), start[once]
             lead = rule.leads(texts, place, seeds)
             part = lead if splitters is None else np.searchsorted(splitters, lead, "right")
             if rule.words:
@@ -110,11 +119,11 @@ def _pieces(marked: DataFrame, rule: Passages, splitters: np.ndarray | None) ->
                 data, first_byte, end_byte = texts.data.tobytes(), first, last + 1
             cut = [data[i:j] for i, j in zip(first_byte.tolist(), end_byte.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(of)), rows.column(1).take(pa.array(of)), pa.array(first - offsets[of]),
-                 pa.array(lead), pa.array(part), pa.array(cut, pa.binary())], ["key", "doc", "start", "lead", "part", "piece"])
+                [rows.column(0).take(pa.array(of)), rows.column(1).take(pa.array(of)), pa.array(start), pa.array(lead), pa.array(part),
+                 pa.array(cut, pa.binary()), more], ["key", "doc", "start", "lead", "part", "piece", "more"])
 
     return map_arrow(marked.select("key", F.coalesce("doc_id", F.lit(-2**63)).alias("doc"), "text", "seeds"), run,
-                     "key long, doc long, start long, lead long, part long, piece binary")
+                     "key long, doc long, start long, lead long, part long, piece binary, more array<long>")
 
 
 def packed(texts: Texts) -> tuple[bytes, np.ndarray, np.ndarray]:
@@ -168,7 +177,22 @@ def _compare(rule: Passages, same_windows: Callable) -> Callable:
         pick = np.minimum(some[at[row]] + nth, max(0, len(edge) - 1))
         lows, highs = (inner[edge], inner[stop] + rule.window) if len(edge) else (np.zeros(1, np.int64), np.zeros(1, np.int64))
         low, high = np.where(whole[row], 0, lows[pick]), np.where(whole[row], lengths[at[row]], highs[pick])
-        return pa.RecordBatch.from_arrays([pa.array(key[row]), pa.array(start[row] + low), pa.array(start[row] + high)], ["key", "from", "to"]), firsts
+        more = rows["more"].combine_chunks()
+        bounds, places = np.asarray(more.offsets), np.asarray(more.values)
+        repeats = np.diff(bounds)
+        repeats[:known] = 0
+        # A repeat in the same document fares like its first place, or goes as a whole.
+        times = 1 + repeats[row] if rule.across else repeats
+        source = np.repeat(np.arange(len(times)), times)
+        nth = np.arange(len(source)) - np.repeat(np.cumsum(times) - times, times)
+        if rule.across:
+            low, high, row = low[source], high[source], row[source]
+            begin = np.where(nth == 0, start[row], np.append(places, 0)[np.minimum(bounds[row] + np.maximum(nth - 1, 0), len(places))])
+        else:
+            begin = np.concatenate([start[row], places[bounds[source] + nth]])
+            low, high = np.concatenate([low, np.zeros(len(source), np.int64)]), np.concatenate([high, lengths[at[source]]])
+            row = np.concatenate([row, source])
+        return pa.RecordBatch.from_arrays([pa.array(key[row]), pa.array(begin + low), pa.array(begin + high)], ["key", "from", "to"]), firsts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, known = [], 0, 0
@@ -214,7 +238,7 @@ def repeated_spans(docs: DataFrame, rule: Passages, same_windows: Callable, by_r
         splitters = np.unique(np.array(some.first()[0] or [], np.int64))
     pieces = _pieces(docs.join(marks, "key"), rule, splitters)
     found = map_arrow(pieces.repartition(parts, "part").drop("part").sortWithinPartitions("lead", "doc", "key", "start")
-                      .select("key", "doc", "start", "lead", "piece"), _compare(rule, same_windows), "key long, from long, to long")
+                      .select("key", "doc", "start", "lead", "piece", "more"), _compare(rule, same_windows), "key long, from long, to long")
     everything = copies.select("key", F.lit(0).cast("long").alias("from"), F.lit(2**62).alias("to"))
     spans = found.unionByName(everything).groupBy("key").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     return docs.join(spans, "key", "left")
