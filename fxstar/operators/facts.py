@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstar.functions.dates import date_from_key, date_key, ts_ntz
-from fxstar.operators.joins import broadcast_if_small
 from fxstar.operators.keys import assign_keys
 from fxstar.operators.scd2 import is_current
 from fxstar.schemas import FACT_COLUMNS
@@ -33,7 +32,7 @@ def fact_load(staged: DataFrame, merged_dim: DataFrame, run_ts, start_after: int
     merge (normally one); rows whose product has none are dropped. Measures come
     from the staged row; sale ids follow ``start_after``."""
     current = merged_dim.filter(is_current()).select("product_id", "product_key")
-    joined = staged.join(broadcast_if_small(current), "product_id", "inner")
+    joined = staged.join(current, "product_id", "inner")
     facts = _fact_columns(joined, run_ts).drop("product_id")
     return assign_keys(facts, "sale_id", SALE_ORDER, start_after).select(*FACT_COLUMNS)
 
@@ -44,11 +43,9 @@ def version_lookup(staged: DataFrame, versions: DataFrame, valid_on) -> DataFram
 
     The range condition is evaluated once per product and date instead of once
     per staged row; staged rows then meet their versions by an equi-join on
-    (product_id, date). The lookup has one row per product and date, so it is
-    broadcast when its checked size allows and the staged rows are not
-    shuffled at all; beyond the bound the join shuffles on (product_id, date),
-    which spreads a heavily quoted product over its dates, and adaptive skew
-    handling splits any hot product-date further.
+    (product_id, date), which spreads a heavily quoted product over its dates.
+    Adaptive execution broadcasts the lookup if it turns out small, and splits any
+    hot product and date.
     """
     days = staged.select("product_id", "date").filter(F.col("date").isNotNull()).distinct()
     v = versions.withColumnRenamed("product_id", "_v_id")
@@ -67,7 +64,7 @@ def fact_backfill(staged_all: DataFrame, dim: DataFrame, run_ts, start_after: in
     date: valid_from <= date <= valid_to, an open valid_to meaning no end."""
     versions = dim.select("product_id", "product_key", "valid_from", "valid_to")
     lookup = version_lookup(staged_all, versions, valid_between)
-    joined = staged_all.join(broadcast_if_small(lookup), ["product_id", "date"], "inner")
+    joined = staged_all.join(lookup, ["product_id", "date"], "inner")
     facts = _fact_columns(joined, run_ts)
     if not keep_product_id:
         facts = facts.drop("product_id")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fxstar.functions.dates import as_datetime, date_lit, ts_ntz
 from fxstar.functions.numeric import round_half_even
 from fxstar.operators.cleaning import FILL_TEXT, clean
-from fxstar.operators.joins import broadcast_if_small
 from fxstar.schemas import CONSOLIDATED_COLUMNS
 
 PIPELINE_VERSION = "1.0"
@@ -87,29 +86,26 @@ def extras_for_join(extras_clean: DataFrame, product_columns: list[str]) -> Data
 def consolidate(products: DataFrame, fx: DataFrame, extras: DataFrame,
                 currency: str = DEFAULT_CURRENCY, run_date: dt.date | None = None,
                 run_ts: dt.datetime | None = None, extras_on_date: bool = False,
-                fx_is_clean: bool = False) -> DataFrame:
+                lookups_clean: bool = False) -> DataFrame:
     """Cleaned products joined to the local rate of their date and to their extras.
 
     Each product row joins every local rate of its date (none gives a NULL
     rate, two bases give two rows), then every extras row with the same
     product id -- whatever its date, unless ``extras_on_date`` also requires
-    equal dates. NULLs made by the joins are not filled.
+    equal dates. NULLs made by the joins are not filled. ``lookups_clean`` says that
+    ``fx`` and ``extras`` are cleaned already: cleaning them again would merge rows
+    that filling made equal.
     """
     run_ts = as_datetime(run_ts) if run_ts is not None else dt.datetime.now()
     run_date = run_date if run_date is not None else run_ts.date()
     p = clean(products)
     if "date" not in p.columns:
         p = p.withColumn("date", date_lit(run_date))
-    own = None if fx_is_clean else cleaned_local_rates(fx, currency)
+    own = None if lookups_clean else cleaned_local_rates(fx, currency)
     rates = local_rates(fx, currency, run_date, rates=own)
-    e = extras_for_join(clean(extras), p.columns)
+    e = extras_for_join(extras if lookups_clean else clean(extras), p.columns)
     if extras_on_date:
         e = e.filter(F.col("date_extra").isNotNull())
-    # Cleaned rows never outnumber the raw rows they come from, so the raw
-    # rows (one more for the fallback rate) bound each side's size.
-    raw_rates = fx.filter(F.col("quote_currency") == F.lit(currency))
-    rates = broadcast_if_small(rates, upper_bound=raw_rates, extra_rows=1)
-    e = broadcast_if_small(e, upper_bound=extras)
     joined = p.join(rates, on="date", how="left")
     if extras_on_date:
         cond = [joined["product_id"] == e["product_id"], joined["date"] == e["date_extra"]]

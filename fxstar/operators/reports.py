@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstar.functions.dates import ts_ntz
@@ -65,30 +66,30 @@ def exact_medians(stacked: DataFrame, counts: dict[str, int]) -> DataFrame:
     for even counts), as (column_name, median). ``counts`` holds each column's
     number of values.
 
-    Values are ranked with a range-partitioned sort, pinned once, instead of
-    being gathered into one task, so memory per task stays bounded by one
-    partition however many values there are. Sorted by (column, value), a
-    column's values hold the ranks after all earlier columns' values, so the
-    middle ranks follow from the counts alone.
+    Equal values are counted first, so a value that most rows share costs one row.
+    The distinct values are sorted by range, pinned once, and the running totals of
+    whole partitions tell which few hold the middle ranks; only those are searched.
     """
     spark = stacked.sparkSession
-    targets, offset = [], 0
+    order = ["column_name", "v"]
+    values = (stacked.groupBy(*order).agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint(eager=True))
+    sizes = sorted(values.groupBy("part").agg(F.sum("n")).collect())
+    before = dict(zip([p for p, _ in sizes], accumulate([0, *(n for _, n in sizes)])))
+    middles, offset = [], 0
     for name in sorted(counts):
-        n = counts[name]
-        if n:
-            targets += [(name, offset + (n - 1) // 2 + 1), (name, offset + n // 2 + 1)]
-        offset += n
-    if not targets:
+        if counts[name]:
+            middles += [(name, offset + (counts[name] + 1) // 2), (name, offset + counts[name] // 2 + 1)]
+        offset += counts[name]
+    if not middles:
         return spark.createDataFrame([], "column_name string, median double")
-    wanted = spark.createDataFrame(list(dict.fromkeys(targets)), "column_name string, r long")
-    ranked = dense_positions(stacked, ["column_name", "v"], rank_col="r")
-    picked = ranked.join(F.broadcast(wanted), ["column_name", "r"])
-    weights = F.broadcast(spark.createDataFrame(
-        [(c, r, targets.count((c, r))) for c, r in dict.fromkeys(targets)],
-        "column_name string, r long, w int"))
-    return (picked.join(weights, ["column_name", "r"])
-                  .groupBy("column_name")
-                  .agg((F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("median")))
+    picked = []
+    for name, rank in middles:
+        part = max(p for p, n in before.items() if n < rank)
+        upto = F.sum("n").over(Window.partitionBy("part").orderBy(*order)) + before[part]
+        picked.append(values.filter(F.col("part") == part).withColumn("upto", upto).filter(F.col("upto") >= rank)
+                      .agg(F.min_by("v", "upto").alias("v")).select(F.lit(name).alias("column_name"), "v"))
+    return reduce(DataFrame.unionByName, picked).groupBy("column_name").agg(F.avg("v").alias("median"))
 
 
 def column_stats(df: DataFrame, columns: list[str], approx_median: bool = False,
@@ -96,14 +97,12 @@ def column_stats(df: DataFrame, columns: list[str], approx_median: bool = False,
     """n, min, max, mean and median of each column, NaN counting as NULL; all
     NULL (n = 0) for a column without values.
 
-    The values are stacked once and every statistic reads them. The mean is
-    an exact decimal sum over the count, so the order in which partitions are
-    summed cannot change it. ``approx_median`` swaps the exact median for
+    The values are stacked once and every statistic reads them. ``approx_median`` swaps the exact median for
     ``percentile_approx`` with the given relative rank error.
     """
     stacked = stacked_values(df, columns)
     aggs = [F.count(F.lit(1)).cast("bigint").alias("n"), F.min("v").alias("min"),
-            F.max("v").alias("max"), F.sum(F.col("v").try_cast("decimal(38,18)")).alias("_sum")]
+            F.max("v").alias("max"), F.avg("v").alias("mean")]
     if approx_median:
         accuracy = max(1, int(round(1.0 / relative_error)))
         aggs.append(F.percentile_approx("v", 0.5, accuracy).alias("median"))
@@ -116,16 +115,14 @@ def column_stats(df: DataFrame, columns: list[str], approx_median: bool = False,
     out = F.broadcast(names).join(stats, "column_name", "left")
     return out.select(
         "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "min", "max",
-        F.when(F.col("n") > 0, F.col("_sum").cast("double") / F.col("n")).alias("mean"),
-        "median")
+        "mean", "median")
 
 
 def category_counts(df: DataFrame, col: str = "category") -> DataFrame:
     """Rows per non-NULL category, ranked by count descending then category by code point."""
     counts = (df.filter(F.col(col).isNotNull()).groupBy(col)
                 .agg(F.count(F.lit(1)).cast("bigint").alias("n")))
-    ranked = dense_positions(counts, [F.col("n").desc(), F.col(col).asc()], rank_col="rank",
-                             pin=False)
+    ranked = dense_positions(counts, [F.col("n").desc(), F.col(col).asc()], rank_col="rank")
     return ranked.select(F.col(col).alias("category"), "n", F.col("rank").cast("int"))
 
 
@@ -137,3 +134,36 @@ def warehouse_audit(dim: DataFrame, facts: DataFrame, run_ts, fact_offset: int =
     return d.crossJoin(f).select(F.lit(AUDIT_MESSAGE).alias("message"), "current_versions",
                                  "historical_versions", "total_facts",
                                  ts_ntz(run_ts).alias("run_at"))
+
+
+def monthly_candles(consolidated: DataFrame) -> DataFrame:
+    """Opening, highest, lowest and closing price of each product and month, in USD and in
+    the local currency. Rows without a date or a positive price don't count; a row counts
+    for the local prices only if it has a positive rate."""
+    rows = consolidated.filter(F.col("date").isNotNull() & (F.col("price_usd") > 0))
+    local = F.when(F.col("fx_rate") > 0, F.col("price_local"))
+
+    def candle(price: Column, name: str) -> list[Column]:
+        landed = F.coalesce(F.col("landed_at"), F.lit("0001-01-01").cast("timestamp_ntz"))
+        first = F.when(price.isNotNull(), F.struct("date", landed.alias("landed"), (-price).alias("lower")))
+        last = F.when(price.isNotNull(), F.struct("date", landed.alias("landed"), price.alias("price")))
+        return [(-F.min(first)["lower"]).alias(f"open_{name}"), F.max(price).alias(f"high_{name}"),
+                F.min(price).alias(f"low_{name}"), F.max(last)["price"].alias(f"close_{name}")]
+
+    return (rows.groupBy("product_id", F.trunc("date", "month").alias("month"))
+                .agg(F.count_distinct("date").alias("days"), *candle(F.col("price_usd"), "usd"),
+                     *candle(local, "local")))
+
+
+def price_moves(daily: DataFrame) -> DataFrame:
+    """Each product's largest price move between two successive dates, the earliest of equal
+    ones. ``daily`` has one ``price_usd`` per product and date; prices of 0 are left out."""
+    before = Window.partitionBy("product_id").orderBy("date")
+    moves = (daily.filter((F.col("price_usd") > 0) & F.col("date").isNotNull())
+                  .select("product_id", "date", F.lag("date").over(before).alias("previous_date"), "price_usd",
+                          F.lag("price_usd").over(before).alias("previous_price"))
+                  .filter(F.col("previous_date").isNotNull())
+                  .withColumn("price_move", (F.col("price_usd") - F.col("previous_price")).cast("decimal(19,4)")))
+    largest = F.max_by(F.struct("date", "previous_date", "price_usd", "previous_price", "price_move"),
+                       F.struct(F.abs("price_move"), -F.unix_date("date")))
+    return moves.groupBy("product_id").agg(largest.alias("m")).select("product_id", "m.*")

@@ -160,8 +160,8 @@ def scd2_merge_distinct(dim: DataFrame, staged: DataFrame, run_date, run_ts,
                         start_after: int | None = None) -> DataFrame:
     """Merge variant: close versions that any staged row differs from, then open
     one version per distinct staged tuple with no equal remaining current
-    version. Fails, before anything is written, when a product it opens a
-    version for ends with more than one current version."""
+    version. Fails, before anything is written, when any product, touched or not,
+    would then have more than one current version."""
     tuples = staged.select("product_id", "name", "category",
                            F.col("price_usd").cast("decimal(18,4)").alias("price_usd")).distinct()
     cur = dim.filter(is_current())
@@ -183,9 +183,7 @@ def scd2_merge_distinct(dim: DataFrame, staged: DataFrame, run_date, run_ts,
     updated = _close(flagged, "_chg", run_date, run_ts).select(*DIM_COLUMNS)
     untouched = dim.filter(~is_current()).select(*DIM_COLUMNS)
     result = untouched.unionByName(updated).unionByName(opened)
-    touched = opened.select("product_id").distinct()
-    crowded = (result.filter(is_current()).join(touched, "product_id", "left_semi")
-                     .groupBy("product_id").count().filter(F.col("count") > 1))
+    crowded = (result.filter(is_current()).groupBy("product_id").count().filter(F.col("count") > 1))
     if not crowded.isEmpty():
         example = crowded.first()["product_id"]
         raise MultipleCurrentVersions(

@@ -305,6 +305,21 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rate_payloads")
 
 
+def monthly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price of each product and month."""
+    return reports.monthly_candles(consolidate(spark, data_dir))
+
+
+def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's largest day-over-day price move, over the dates it has facts for."""
+    dim, staged_all, p = _backfill(spark, data_dir)
+    pinned = staged_all.checkpoint(eager=True)
+    versions = backfill.scd2_backfill(dim, pinned, p.run_ts).select("product_id", "valid_from", "valid_to")
+    dates = facts.version_lookup(pinned, versions.withColumn("product_key", F.lit(0)), facts.valid_between)
+    daily = scd2.representatives(pinned, ("product_id", "date"))
+    return reports.price_moves(daily.join(dates.select("product_id", "date").distinct(), ["product_id", "date"]))
+
+
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses with their parsed rate maps."""
     from fxstar.sources import payloads

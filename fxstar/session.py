@@ -23,7 +23,7 @@ BASE_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-WAREHOUSE_CONF = "fxstar.warehouse.dir"
+WAREHOUSE_CONF = "spark.fxstar.warehouse.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "fxstar",
@@ -80,7 +80,7 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Where jobs keep their tables: ``fxstar.warehouse.dir`` when set, else a
+    """Where jobs keep their tables: ``spark.fxstar.warehouse.dir`` when set, else a
     ``fxstar-warehouse`` folder beside the checkpoints."""
     root = _setting(spark, WAREHOUSE_CONF)
     if root:

@@ -18,7 +18,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="fxstar-tests-")
     session = _build_session(master="local[8]", app_name="fxstar-tests", shuffle_partitions=8,
                             checkpoint_dir=os.path.join(scratch, "checkpoints"),
-                            extra={"fxstar.warehouse.dir": os.path.join(scratch, "warehouse")})
+                            extra={"spark.fxstar.warehouse.dir": os.path.join(scratch, "warehouse")})
     yield session
 
 

@@ -17,8 +17,9 @@ RUN_TS = dt.datetime(2024, 1, 3, 0, 0, 0, 123456)
 
 
 def test_duplicates_are_removed(spark):
-    df = spark.createDataFrame([(1, "A"), (2, "B"), (2, "B"), (3, "C")], "id bigint, nombre string")
-    assert cleaning.clean(df).count() == 3
+    rows = [("CURR_EUR", 1.5), ("CURR_EUR", 1.5), ("CURR_EUR", None), ("CURR_EUR", None), (None, 1.5)]
+    df = spark.createDataFrame(rows, "product_id string, price double")
+    assert sorted(cleaning.clean(df).collect()) == [("CURR_EUR", 0.0), ("CURR_EUR", 1.5), ("N/A", 1.5)]
 
 
 def test_fill_runs_after_dedup(spark):
@@ -222,3 +223,49 @@ def test_warehouse_tables_carry_defaults(spark, scratch):
               "VALUES (1, 'P', DATE'2024-01-01')")
     row = spark.table("fxstar_test.dim_product").first()
     assert row.is_current == 1 and row.created_at == RUN_TS
+
+
+def test_mean_holds_for_huge_and_tiny_values(spark):
+    def mean(values):
+        return reports.column_stats(spark.createDataFrame([(v,) for v in values], "x double"), ["x"]).first()["mean"]
+    assert mean([2e20, 1.0]) == 1e20
+    assert mean([9e19] * 4) == 9e19
+    assert mean([4e-19]) == 4e-19
+
+
+def test_median_of_mostly_equal_values(spark):
+    df = spark.createDataFrame([(0.0,)] * 90 + [(float(i),) for i in range(1, 11)], "x double")
+    assert reports.column_stats(df, ["x"]).first()["median"] == 0.0
+    df = spark.createDataFrame([(1.0,), (2.0,), (2.0,), (7.0,), (9.0,), (9.5,)], "x double")
+    assert reports.column_stats(df, ["x"]).first()["median"] == 4.5
+
+
+def test_category_ranks_without_exchange_reuse(spark):
+    df = spark.range(3000).selectExpr("cast(id as string) category")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = [r["rank"] for r in reports.category_counts(df).collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(ranks) == list(range(1, 3001))
+
+
+def test_text_after_a_json_value_is_not_valid(spark):
+    from fxstar.functions.json import is_valid_json
+    bodies = {'{"rates":{"A":1}}': True, '{"rates":{"A":1}} extra': False, '{"a":1},{"b":2}': False, "[1, 2]": True,
+              '{"a":1}]': False, "": False, '{"a":': False, '"end"': True}
+    df = spark.createDataFrame(list(bodies.items()), "body string, good boolean")
+    assert df.filter(is_valid_json(df.body) != df.good).collect() == []
+
+
+def test_monthly_candles_and_price_moves(spark):
+    day, at = dt.date, lambda h: dt.datetime(2024, 1, 5, h)
+    rows = [("P", day(2024, 1, 5), at(9), 2.0, 10.0, 20.0), ("P", day(2024, 1, 5), at(11), 3.0, 0.0, 0.0),
+            ("P", day(2024, 1, 9), None, 1.0, 10.0, 10.0), ("P", day(2024, 2, 1), at(9), 0.0, 10.0, 0.0)]
+    df = spark.createDataFrame(rows, "product_id string, date date, landed_at timestamp_ntz, price_usd double, fx_rate double, price_local double")
+    assert [tuple(r) for r in reports.monthly_candles(df).collect()] == [
+        ("P", day(2024, 1, 1), 2, 2.0, 3.0, 1.0, 1.0, 20.0, 20.0, 10.0, 10.0)]
+    prices = [(1, "5"), (2, "0"), (3, "8"), (4, "5"), (5, "6")]
+    daily = spark.createDataFrame([("P", day(2024, 1, d), Decimal(p)) for d, p in prices], "product_id string, date date, price_usd decimal(18,4)")
+    moved = reports.price_moves(daily).first()
+    assert (moved.date, moved.previous_date, moved.price_move) == (day(2024, 1, 3), day(2024, 1, 1), Decimal(3))

@@ -116,6 +116,13 @@ def test_distinct_merge_collapses_identical_rows_and_fails_on_two_tuples(spark):
         scd2.scd2_merge_distinct(base_dim(spark), null_name, D2, TS)
 
 
+def test_distinct_merge_fails_on_a_product_it_does_not_touch(spark):
+    dim = base_dim(spark)
+    twin = dim.filter("product_key = 1").withColumn("product_key", dim["product_key"] + 100)
+    with pytest.raises(scd2.MultipleCurrentVersions):
+        scd2.scd2_merge_distinct(dim.unionByName(twin), staged(spark, [("H", "n", "c", "2.0000")]), D2, TS)
+
+
 def test_backfill_accumulates_small_moves(spark):
     days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
     rows = [("S", "n", "c", Decimal(p), d, dt.datetime(2024, 1, 4)) for p, d in
