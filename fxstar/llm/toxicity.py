@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstar.llm.frames import map_arrow
-from fxstar.llm.text import Texts, mix, segment_ids, slices
+from fxstar.llm.text import Texts, segment_ids, slices, span_hashes
 
 #: Most labelled documents that a model is fitted to. They are chosen by a hash of their id.
-MAX_LABELLED = 20_000
-FEATURE_BITS = 18
+MAX_LABELLED = 8_000
+FEATURE_BITS = 20
+STEM_BYTES = (4, 5, 6, 7)
 #: Hits of marked words from which a toxic text has the second and the third grade.
 GRADE_HITS = (3, 8)
 
@@ -30,11 +31,17 @@ _PLAIN[:128] = [ord(chr(c).lower()) if chr(c).isalnum() else 0x20 for c in range
 
 
 def word_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, feature and number of hits of every word feature, in order of text."""
+    """Text, feature and number of hits of every feature, in order of text. Features are words
+    and the beginnings of longer words, as in many languages one stem has many endings."""
     texts.data = _PLAIN[texts.data]
     texts.find_words()
-    feature = texts.word_hashes() >> np.uint64(64 - FEATURE_BITS)
-    pairs, hits = np.unique((segment_ids(texts.n_words).astype(np.uint64) << np.uint64(FEATURE_BITS)) | feature, return_counts=True)
+    of, codes = segment_ids(texts.n_words).astype(np.uint64) << np.uint64(FEATURE_BITS), texts.codes()
+    found = [of | (span_hashes(codes, texts.starts, texts.ends) >> np.uint64(64 - FEATURE_BITS))]
+    for size in STEM_BYTES:
+        long = texts.ends - texts.starts > size
+        starts = texts.starts[long]
+        found.append(of[long] | (span_hashes(codes, starts, starts + size) >> np.uint64(64 - FEATURE_BITS)))
+    pairs, hits = np.unique(np.concatenate(found), return_counts=True)
     return (pairs >> np.uint64(FEATURE_BITS)).astype(np.int64), (pairs & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64), hits
 
 
@@ -53,14 +60,17 @@ class SeverityModel:
 
 
 def fit(of: np.ndarray, feature: np.ndarray, hits: np.ndarray, grades: np.ndarray,
-        penalty: float = 2e-4, rounds: int = 150, least_texts: int = 5) -> SeverityModel:
-    """Fit by proximal gradient steps with a step size per weight."""
+        penalty: float = 0.03, rounds: int = 150, least_texts: int = 5) -> SeverityModel:
+    """Fit by proximal gradient steps with a step size per weight. The penalty falls with the
+    root of the number of texts, as do chance differences between words."""
     common = np.bincount(feature, minlength=1 << FEATURE_BITS)[feature] >= least_texts
-    of, feature, value = of[common], feature[common], np.log1p(hits[common])
+    of, value = of[common], np.log1p(hits[common])
+    used, feature = np.unique(feature[common], return_inverse=True)
     n, top = len(grades), max(1, int(grades.max(initial=0)))
+    penalty /= max(1, n) ** 0.5
     above = grades[:, None] > np.arange(top)[None, :]
     rate = (above.sum(0) + 0.5) / (n + 1)
-    thresholds, weights = np.log((1 - rate) / rate), np.zeros(1 << FEATURE_BITS)
+    thresholds, weights = np.log((1 - rate) / rate), np.zeros(len(used))
     seen, seen_t = np.full(len(weights), 1e-8), np.full(top, 1e-8)
     for _ in range(rounds):
         chance = _sigmoid(np.bincount(of, weights[feature] * value, n)[:, None] - thresholds[None, :])
@@ -79,7 +89,9 @@ def fit(of: np.ndarray, feature: np.ndarray, hits: np.ndarray, grades: np.ndarra
         moved = weights - step * gradient
         weights = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
         thresholds = np.maximum.accumulate(thresholds - 0.5 / np.sqrt(seen_t) * by_threshold)
-    return SeverityModel(weights, thresholds)
+    spread = np.zeros(1 << FEATURE_BITS)
+    spread[used] = weights
+    return SeverityModel(spread, thresholds)
 
 
 def grade(of: np.ndarray, feature: np.ndarray, hits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -104,7 +116,8 @@ def train(docs: DataFrame, labels: DataFrame) -> SeverityModel:
             yield pa.RecordBatch.from_arrays([*rows.columns[:2], *(pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int32))) for x in (feature, hits))],
                                              ["doc_id", "toxic", "features", "hits"])
 
-    labelled = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "toxic", "text")
+    labelled = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "toxic", "text"))
     rows = map_arrow(labelled, run, "doc_id long, toxic double, features array<int>, hits array<int>").toArrow().sort_by("doc_id")
     features, hits = rows["features"].combine_chunks(), rows["hits"].combine_chunks()
     of = segment_ids(np.diff(features.offsets.to_numpy())) if len(rows) else np.zeros(0, np.int64)
