@@ -46,7 +46,9 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is in ``kept``, with their columns as they are."""
+def keep_rows(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose key is in ``kept``, with their columns as they are. With
+    ``once``, one row stands for all that share a key."""
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), F.xxhash64("doc_id", "text").alias("key"))
-    return rows.join(kept.select("key").distinct(), "key", "left_semi").select("_doc.*")
+    rows = rows.join(kept.select("key").distinct(), "key", "left_semi")
+    return (rows.dropDuplicates(["key"]) if once else rows).select("_doc.*")

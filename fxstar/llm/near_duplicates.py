@@ -122,7 +122,8 @@ def _room(shared: Column, size_a: Column, size_b: Column, percent: int) -> Colum
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``,
-    ``component_id``, ``kept``, and ``key``, a hash of id and text.
+    ``component_id``, ``kept``, ``key``, a hash of id and text, and ``keeper``, the key of
+    the one document that stands for the component also where ids repeat or are null.
 
     Documents are linked if their sets overlap by ``percent`` or more of their union, and
     share a component if links lead from one to the other; its id is its smallest
@@ -165,11 +166,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
-    classes = (described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    classes = (described.where("set_id is not null").groupBy("set_id").agg(F.min(place).alias("least"))
                .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
-    least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    ids = classes.join(least, "root").select("set_id", "component_id")
+    least = classes.groupBy("root").agg(F.min("least").alias("first"))
+    ids = classes.join(least, "root").select("set_id", F.col("first.doc_id").alias("component_id"), F.col("first.key").alias("keeper"))
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (described.join(ids, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), "key")
+    return (described.join(ids, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), "key",
+                                                        F.coalesce("keeper", "key").alias("keeper"))
             .withColumn("kept", F.col("component_id").isNull() | F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
-            .select("doc_id", "n_shingles", "component_id", "kept", "key"))
+            .select("doc_id", "n_shingles", "component_id", "kept", "key", "keeper"))

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fxstar.llm import (byte_passages, decontamination, hosts, lines, mixing, near_duplicates, pages, quality, toxicity,
+from fxstar.llm import (byte_passages, decontamination, frames, hosts, lines, mixing, near_duplicates, pages, quality, toxicity,
                         word_passages)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,6 +53,14 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()}
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (1, text + " "), (None, text), (None, "own words"), (None, "own words"),
+                                  (2, None), (3, None)], "doc_id long, text string")
+    kept = frames.keep_rows(docs, near_duplicates.near_duplicates(docs).where("key = keeper"), once=True).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").strip()) for r in kept) == [(0, "own words"), (1, text), (2, ""), (3, "")]
+
+
 def test_word_passages_match_brute_force(docs, rows):
     first, want = {}, {}
     for i, text, *_ in rows:
