@@ -188,22 +188,26 @@ def _merge_inputs(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "product_versions"), day_staged(feeds, p), p
 
 
+def _write_dimension(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """Write a merged dimension as a fresh snapshot, unless it breaks rules that ``before`` kept."""
+    spark = before.sparkSession
+    after = after.checkpoint(eager=True)
+    quality.require_valid_load(before, after)
+    out = new_output_dir(spark, name)
+    after.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the default run day into the dimension; written as a fresh snapshot."""
     dim, staged, p = _merge_inputs(spark, data_dir)
-    merged = scd2.scd2_merge(dim, staged, p.run_date, p.run_ts)
-    out = new_output_dir(spark, "dim-snapshot")
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    return _write_dimension(dim, scd2.scd2_merge(dim, staged, p.run_date, p.run_ts), "dim-snapshot")
 
 
 def scd2_merge_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct-tuple merge variant; fails when it would leave two current versions."""
     dim, staged, p = _merge_inputs(spark, data_dir)
-    merged = scd2.scd2_merge_distinct(dim, staged, p.run_date, p.run_ts)
-    out = new_output_dir(spark, "dim-snapshot")
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    return _write_dimension(dim, scd2.scd2_merge_distinct(dim, staged, p.run_date, p.run_ts), "dim-snapshot")
 
 
 def changed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,9 +226,10 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of the default run day, appended to a date-partitioned fact table."""
     from fxstar.plans.warehouse import append_facts, read_fact_table
     dim, staged, p = _merge_inputs(spark, data_dir)
-    merged = scd2.scd2_merge(dim, staged, p.run_date, p.run_ts)
+    merged = scd2.scd2_merge(dim, staged, p.run_date, p.run_ts).checkpoint(eager=True)
     base = read_table(spark, data_dir, "price_facts")
     new = facts.fact_load(staged, merged, p.run_ts, max_key(base, "sale_id"))
+    quality.require_valid_load(dim, merged, new)
     out = new_output_dir(spark, "fact-sales")
     append_facts(new, out, batch_id=p.run_date.isoformat())
     return read_fact_table(spark, out).filter(F.col("batch_id") == p.run_date.isoformat()) \
@@ -243,10 +248,7 @@ def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after merging every feed date in order, in one job; written
     as one snapshot."""
     dim, staged_all, p = _backfill(spark, data_dir)
-    result = backfill.scd2_backfill(dim, staged_all, p.run_ts)
-    out = new_output_dir(spark, "dim-backfill")
-    result.write.parquet(out)
-    return spark.read.parquet(out)
+    return _write_dimension(dim, backfill.scd2_backfill(dim, staged_all, p.run_ts), "dim-backfill")
 
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,12 +256,12 @@ def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     from fxstar.plans.warehouse import append_facts, read_fact_table
     dim, staged_all, p = _backfill(spark, data_dir)
     pinned = staged_all.checkpoint(eager=True)
-    bf = backfill.scd2_backfill(dim, pinned, p.run_ts)
-    out = new_output_dir(spark, "backfill")
-    bf.write.parquet(f"{out}/dim_product")
-    bf = spark.read.parquet(f"{out}/dim_product")
+    bf = backfill.scd2_backfill(dim, pinned, p.run_ts).checkpoint(eager=True)
     base = read_table(spark, data_dir, "price_facts")
     new = facts.fact_backfill(pinned, bf, p.run_ts, max_key(base, "sale_id"))
+    quality.require_valid_load(dim, bf, new)
+    out = new_output_dir(spark, "backfill")
+    bf.write.parquet(f"{out}/dim_product")
     append_facts(new, f"{out}/fact_sales", batch_id="backfill")
     return read_fact_table(spark, f"{out}/fact_sales").select(*FACT_COLUMNS)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxstar import schemas
-from fxstar.operators import backfill, facts, scd2
+from fxstar.operators import backfill, facts, quality, scd2
 from fxstar.plans import jobs
 from fxstar.plans.params import default_params
 from fxstar.sources.feeds import read_feeds, read_table
@@ -39,6 +39,20 @@ FIXTURE_STAGE = [("A", "n", "c", "1.0000"), ("B", "n", "c", "1.0100"), ("C", "n"
                  ("H", "n", "c", "2.0000")]
 
 
+def test_loads_may_not_add_violations(spark):
+    version = lambda key, product, start=D1: (key, product, "n", "c", Decimal("1.0000"), start, None, 1, TS0, TS0)
+    old = [version(1, "A"), version(2, "A"), version(3, None), version(4, None)]
+    sold = lambda *ids: spark.createDataFrame([(i, 1, 20240101) for i in ids], "sale_id long, product_key long, date_key int")
+    before = dim_rows(spark, old)
+    quality.require_valid_load(before, dim_rows(spark, [*old, version(5, "B")]), sold(1, 2))
+    for added in (version(5, "A"), version(1, "B"), version(None, "B"), version(5, "B", None)):
+        with pytest.raises(quality.ConstraintViolation):
+            quality.require_valid_load(before, dim_rows(spark, [*old, added]))
+    for ids in ((1, 1), (None,)):
+        with pytest.raises(quality.ConstraintViolation):
+            quality.require_valid_load(before, before, sold(*ids))
+
+
 def test_merge_closes_changed_and_opens_new(spark):
     merged = scd2.scd2_merge(base_dim(spark), staged(spark, FIXTURE_STAGE), D2, TS).collect()
     by_key = {r.product_key: r for r in merged}
