@@ -179,6 +179,28 @@ def versions_opened_per_day(backfilled: DataFrame, dim: DataFrame) -> DataFrame:
                    .withColumn("changed", F.col("opened") - F.col("new_products")))
 
 
+def dimension_changes(dim: DataFrame, backfilled: DataFrame, staged_all: DataFrame) -> DataFrame:
+    """What changed on each date on which the backfill closed versions of a product: the
+    attributes that differ from any closed version, with the values of the latest one closed
+    and those of the date's representative."""
+    closed = (backfilled.filter(~is_current()).select(*DIM_COLUMNS).exceptAll(dim.select(*DIM_COLUMNS))
+              .withColumn("change_date", F.date_add("valid_to", 1)))
+    new = representatives(staged_all, ("product_id", "date")).select(
+        "product_id", F.col("date").alias("change_date"), F.col("name").alias("new_name"),
+        F.col("category").alias("new_category"), F.col("price_usd").cast("decimal(18,4)").alias("new_price"))
+    changed = lambda differs: F.max(F.coalesce(differs, F.lit(False)))
+    latest = F.struct("valid_from", "product_key")
+    return (closed.join(new, ["product_id", "change_date"])
+            .groupBy("product_id", "change_date", "new_name", "new_category", "new_price")
+            .agg(changed(F.col("name") != F.col("new_name")).alias("name_changed"),
+                 changed(F.col("category") != F.col("new_category")).alias("category_changed"),
+                 changed(F.abs(F.col("base_price") - F.col("new_price")) > F.lit(PRICE_TOLERANCE)).alias("price_changed"),
+                 F.max_by("name", latest).alias("old_name"), F.max_by("category", latest).alias("old_category"),
+                 F.max_by("base_price", latest).alias("old_price"))
+            .select("product_id", "change_date", "name_changed", "category_changed", "price_changed",
+                    "old_name", "new_name", "old_category", "new_category", "old_price", "new_price"))
+
+
 def max_sale_id(facts: DataFrame) -> int:
     return max_key(facts, "sale_id")
 

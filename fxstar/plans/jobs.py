@@ -273,6 +273,13 @@ def versions_opened_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.versions_opened_per_day(bf, dim)
 
 
+def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributes that the backfill changed per product and date, with old and new values."""
+    dim, staged_all, p = _backfill(spark, data_dir)
+    pinned = staged_all.checkpoint(eager=True)
+    return backfill.dimension_changes(dim, backfill.scd2_backfill(dim, pinned, p.run_ts).checkpoint(eager=True), pinned)
+
+
 def _warehouse(spark: SparkSession, data_dir: str, name: str):
     from fxstar.plans.daily import Warehouse
     feeds = read_feeds(spark, data_dir)

@@ -53,6 +53,24 @@ def test_loads_may_not_add_violations(spark):
             quality.require_valid_load(before, before, sold(*ids))
 
 
+def test_changes_name_the_attributes_that_differ(spark):
+    dim, d3 = base_dim(spark), dt.date(2024, 1, 3)
+    days = staged(spark, FIXTURE_STAGE).unionByName(staged(spark, [("D", "n3", "c9", "1.0100"), ("E", "n", "c2", "1.0000")], d3))
+    after = backfill.scd2_backfill(dim, days, TS)
+    found = {(r.product_id, r.change_date): r[2:] for r in backfill.dimension_changes(dim, after, days).collect()}
+    one = Decimal("1.0000")
+    assert found == {("C", D2): (False, False, True, "n", "n", "c", "c", one, Decimal("1.0101")),
+                     ("D", D2): (True, False, False, "n", "n2", "c", "c", one, one),
+                     ("E", D2): (False, True, False, "n", "n", "c", "c2", one, one),
+                     ("D", d3): (True, True, False, "n2", "n3", "c", "c9", one, Decimal("1.0100"))}
+
+
+def test_changed_rows_of_tables_name_a_change(spark, odd):
+    changes = jobs.dimension_changes(spark, odd).cache()
+    assert changes.count() == changes.select("product_id", "change_date").distinct().count() > 0
+    assert changes.where("not (name_changed or category_changed or price_changed)").isEmpty()
+
+
 def test_merge_closes_changed_and_opens_new(spark):
     merged = scd2.scd2_merge(base_dim(spark), staged(spark, FIXTURE_STAGE), D2, TS).collect()
     by_key = {r.product_key: r for r in merged}
