@@ -29,8 +29,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of near duplicates, once if its row repeats."""
-    return keep_rows(docs, near_duplicates.near_duplicates(docs).where("key = keeper"), once=True)
+    """Keep the earliest document of each group of near duplicates, once if its row repeats.
+    Documents that overlap by 80 percent or more count as near duplicates."""
+    return keep_rows(docs, near_duplicates.near_duplicates(docs, percent=80).where("key = keeper"), once=True)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ places, each 16 bits of one minimum hash, and two documents differ in few places
 sets overlap much. If they differ in at most ``MAX_DISTANCE`` places, then by the
 pigeonhole principle some chunk differs in at most one. Each chunk is therefore looked up
 once for each place it may differ in, with that place left out, which finds every pair
-within that distance. At an overlap of 0.85, fewer than one pair in a million lies beyond.
+within that distance. Fewer than one pair in a million is missed at an overlap of 0.85, and
+about two in 100,000 at 0.8.
 
 Pairs are never all listed. Documents with equal sets count as one. Each is first compared
 with the earliest document it shares a key with. Those that remain apart from others under

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fxstar.llm import (byte_passages, decontamination, frames, hosts, lines, mixing, near_duplicates, pages, quality, toxicity,
                         word_passages)
 
@@ -61,6 +62,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, (r.text or "").strip()) for r in kept) == [(0, "own words"), (1, text), (2, ""), (3, "")]
 
 
+def test_training_mix_drops_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    near, far = words[:94] + [f"n{i}" for i in range(10)], words[:90] + [f"f{i}" for i in range(14)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))], "doc_id long, text string")
+    # Of 100 shingles each, 90 and 86 are shared with the first: overlaps of 0.82 and 0.75.
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_word_passages_match_brute_force(docs, rows):
     first, want = {}, {}
     for i, text, *_ in rows:
