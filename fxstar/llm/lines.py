@@ -1,9 +1,8 @@
 """Removing passages that a document shares with an earlier one, by aligning lines.
 
-Documents meet through the lines they share. Every line points to the earliest document
-that holds it, so the number of pairs grows with the number of lines, never with the
-square of a line's frequency. Of a document's partners, those reached by the rarest lines
-come first. Each pair is aligned by patience diff on line hashes alone: lines found once in
+Documents meet through the passages they share: runs of adjacent lines, each just long enough
+to be removed. Every run points to the earliest document that holds it, so the number of
+pairs grows with the number of lines, never with the square of a line's frequency. Each pair is aligned by patience diff on line hashes alone: lines found once in
 both documents anchor the alignment where their order agrees, and matches grow from the
 anchors. Aligned blocks long enough to be more than chance go from the later document.
 """
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstar.llm.frames import map_arrow, pin
-from fxstar.llm.text import NEWLINE, ragged, slices, span_hashes
+from fxstar.llm.text import NEWLINE, ragged, segment_ids, slices, span_hashes
 
 #: Fewest words in an aligned block that is removed.
 MIN_BLOCK_WORDS = 10
@@ -70,9 +69,21 @@ def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return joined
 
 
+def shortest_runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the shortest run of at least ``MIN_BLOCK_WORDS`` words from each line on,
+    and of that up to each line, within its text. They cover every longer block from inside."""
+    sums = np.concatenate([[0], np.cumsum(words)])
+    of, line = segment_ids(np.diff(offsets)), np.arange(len(words))
+    ends = np.searchsorted(sums, sums[:-1] + MIN_BLOCK_WORDS)
+    starts = np.searchsorted(sums, sums[1:] - MIN_BLOCK_WORDS, "right") - 1
+    on = ends <= offsets[of + 1]
+    back = (starts >= offsets[of]) & (ends[starts] != line + 1)
+    return np.concatenate([line[on], starts[back]]), np.concatenate([ends[on], line[back] + 1])
+
+
 def _outline(docs: DataFrame) -> DataFrame:
     """For each document the hash and the number of words of every line that has words,
-    with the line's number. The texts themselves stay behind."""
+    with the line's number, and the hashes of its ``runs``. The texts themselves stay behind."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             texts.find_words()
@@ -84,11 +95,16 @@ def _outline(docs: DataFrame) -> DataFrame:
             full = last > first
             hashes = span_hashes(texts.codes(), texts.starts[first[full]], texts.ends[last[full] - 1])
             offsets = np.searchsorted(of[full], np.arange(len(texts) + 1))
+            first_line, end_line = shortest_runs((last - first)[full], offsets)
+            order = np.argsort(first_line, kind="stable")
+            first_line, end_line = first_line[order], end_line[order]
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns[:-1], ragged(hashes.view(np.int64), offsets, pa.int64()), ragged(number[full], offsets, pa.int32()),
-                 ragged((last - first)[full], offsets, pa.int32())], ["key", "doc_id", "lines", "numbers", "words"])
+                 ragged((last - first)[full], offsets, pa.int32()),
+                 ragged(span_hashes(hashes, first_line, end_line).view(np.int64), np.searchsorted(first_line, offsets), pa.int64())],
+                ["key", "doc_id", "lines", "numbers", "words", "runs"])
     return map_arrow(docs.select("key", "doc_id", "text"), run,
-                     "key long, doc_id long, lines array<long>, numbers array<int>, words array<int>")
+                     "key long, doc_id long, lines array<long>, numbers array<int>, words array<int>, runs array<long>")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -99,14 +115,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     outlines = pin(_outline(docs).dropDuplicates(["key"]))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
-    lines = outlines.select("key", place.alias("place"), F.explode(F.array_distinct("lines")).alias("line"))
-    owners = lines.groupBy("line").agg(F.min("place").alias("owner"), F.count("*").alias("n")).where("n > 1")
-    pairs = (lines.join(owners, "line").where(F.col("place") > F.col("owner"))
-             .groupBy("key", F.col("owner.key").alias("other")).agg(F.min("n").alias("rarest")))
+    runs = outlines.select("key", place.alias("place"), F.explode(F.array_distinct("runs")).alias("run"))
+    owners = runs.groupBy("run").agg(F.min("place").alias("owner"), F.count("*").alias("n")).where("n > 1")
+    pairs = runs.join(owners, "run").where(F.col("place") > F.col("owner")).select("key", F.col("owner.key").alias("other")).distinct()
     sides = outlines.select("key", "lines")
     aligned = (pairs.join(outlines.select("key", "lines", "numbers", "words"), "key")
                .join(sides.select(F.col("key").alias("other"), F.col("lines").alias("other_lines")), "other")
-               .select("key", "rarest", "lines", "numbers", "words", "other_lines"))
+               .select("key", "lines", "numbers", "words", "other_lines"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -142,6 +142,14 @@ def test_repeated_lines_go_from_later_documents(spark):
     assert left == {1: f"first own line\n{shared}\nend", 2: "other own line\nlast", 3: "end", 4: None, 5: ""}
 
 
+def test_short_lines_known_from_several_documents_go_as_a_passage(spark):
+    one, two = "these six words make a line", "and six more make the next"
+    docs = spark.createDataFrame([(1, f"a\n{one}\nb"), (2, f"c\n{two}\nd"), (3, f"e\n{one}\n{two}\nf"), (4, f"g\n{one}\n{two}\nh")],
+                                 "doc_id long, text string")
+    left = {r.doc_id: r.text for r in lines.remove_repeats(docs).collect()}
+    assert left == {1: f"a\n{one}\nb", 2: f"c\n{two}\nd", 3: f"e\n{one}\n{two}\nf", 4: "g\nh"}
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>t</title></head><body><header>Site</header><nav><a href=x>Menu</a></nav><article><h1>Head &amp; tail</h1>
         <p>First,  with <b>bold</b> text<br>and more<p>Second</p><div class="comments"><p>Nice, nice, nice</p></div></article>
