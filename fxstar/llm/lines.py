@@ -4,7 +4,9 @@ Documents meet through the passages they share: runs of adjacent lines, each jus
 to be removed. Every run points to the earliest document that holds it, so the number of
 pairs grows with the number of lines, never with the square of a line's frequency. Each pair is aligned by patience diff on line hashes alone: lines found once in
 both documents anchor the alignment where their order agrees, and matches grow from the
-anchors. Aligned blocks long enough to be more than chance go from the later document.
+anchors. Aligned blocks long enough to be more than chance go from the later document. An
+alignment matches each line once and in order, so passages that either document repeats, or
+that stand in another order, are then looked up by their runs.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstar.llm.frames import map_arrow, pin
-from fxstar.llm.text import NEWLINE, ragged, segment_ids, slices, span_hashes
+from fxstar.llm.text import NEWLINE, ragged, segment_ids, slices, span_hashes, window_hashes
 
 #: Fewest words in an aligned block that is removed.
 MIN_BLOCK_WORDS = 10
@@ -81,6 +83,23 @@ def shortest_runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate([line[on], starts[back]]), np.concatenate([ends[on], line[back] + 1])
 
 
+def shared_lines(a: list[int], words: list[int], b: list[int]) -> list[int]:
+    """The places in ``a`` of all lines in blocks of at least ``MIN_BLOCK_WORDS`` words that
+    ``b`` holds too. ``words`` has the number of words of each line of ``a``."""
+    gone = np.zeros(len(a), bool)
+    for i, _, n in patience_blocks(a, b):
+        gone[i:i + n] = sum(words[i:i + n]) >= MIN_BLOCK_WORDS
+    ours, theirs = np.array(a, np.int64), np.array(b, np.int64)
+    if (np.isin(ours, theirs) & ~gone).any():
+        starts, ends = shortest_runs(np.array(words, np.int64), np.array([0, len(a)]))
+        ours, theirs, sizes = ours.view(np.uint64), theirs.view(np.uint64), ends - starts
+        for size in np.unique(sizes).tolist():
+            first = starts[sizes == size]
+            for i in first[np.isin(span_hashes(ours, first, first + size), window_hashes(theirs, size))].tolist():
+                gone[i:i + size] = True
+    return np.flatnonzero(gone).tolist()
+
+
 def _outline(docs: DataFrame) -> DataFrame:
     """For each document the hash and the number of words of every line that has words,
     with the line's number, and the hashes of its ``runs``. The texts themselves stay behind."""
@@ -127,8 +146,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             keys, removed = [], []
             for row in batch.to_pylist():
-                gone = [row["numbers"][k] for i, _, n in patience_blocks(row["lines"], row["other_lines"])
-                        if sum(row["words"][i:i + n]) >= MIN_BLOCK_WORDS for k in range(i, i + n)]
+                gone = [row["numbers"][k] for k in shared_lines(row["lines"], row["words"], row["other_lines"])]
                 if gone:
                     keys.append(row["key"])
                     removed.append(gone)

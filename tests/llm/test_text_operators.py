@@ -150,6 +150,28 @@ def test_short_lines_known_from_several_documents_go_as_a_passage(spark):
     assert left == {1: f"a\n{one}\nb", 2: f"c\n{two}\nd", 3: f"e\n{one}\n{two}\nf", 4: "g\nh"}
 
 
+def test_passages_that_either_document_repeats_go(spark):
+    passage = "these six words make a line\nand six more make the next"
+    docs = spark.createDataFrame([(1, f"a\n{passage}\nb\n{passage}\nc"), (2, f"d\n{passage}\ne"), (3, f"f\n{passage}\ng\n{passage}\nh")],
+                                 "doc_id long, text string")
+    left = {r.doc_id: r.text for r in lines.remove_repeats(docs).collect()}
+    assert left == {1: f"a\n{passage}\nb\n{passage}\nc", 2: "d\ne", 3: "f\ng\nh"}
+
+
+def test_repeated_lines_match_brute_force(spark):
+    rng = random.Random(3)
+    vocabulary = [" ".join(f"v{i}" for _ in range(rng.choice([1, 3, 4, 6, 11]))) for i in range(12)]
+    texts = [[rng.choice(vocabulary) for _ in range(rng.randrange(1, 14))] for _ in range(60)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        blocks = [(k, m) for k in range(len(text)) for m in range(k + 1, len(text) + 1) if len(" ".join(text[k:m]).split()) >= 10]
+        gone = {x for k, m in blocks if tuple(text[k:m]) in seen for x in range(k, m)}
+        seen.update(tuple(text[k:m]) for k, m in blocks)
+        want[i] = "\n".join(x for k, x in enumerate(text) if k not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert want == {r.doc_id: r.text for r in lines.remove_repeats(docs).collect()}
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>t</title></head><body><header>Site</header><nav><a href=x>Menu</a></nav><article><h1>Head &amp; tail</h1>
         <p>First,  with <b>bold</b> text<br>and more<p>Second</p><div class="comments"><p>Nice, nice, nice</p></div></article>
