@@ -1,14 +1,16 @@
 """Main text of web pages, found by scoring the page's tree.
 
 Each paragraph gives points for its length and its commas to the elements around it,
-fewer the more of it is link text. The element with the most points holds the article;
-siblings with a fair share of its points are kept too. Menus, headers, footers, notices,
-adverts, forms, comments and the like never take part.
+fewer the more of it is link text. The article or main element with the most points holds the
+article, and siblings with a fair share of its points are kept too. A page without such
+elements is kept whole, but for parts beside the best element that are mostly links. Menus,
+headers, footers, notices, adverts, forms, comments and the like never take part.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -114,6 +116,24 @@ def text_blocks(html: str) -> list[tuple[Element, str, float]]:
     return blocks
 
 
+def _without_link_lists(blocks: list[tuple[Element, str, float]], best: Element) -> list[str]:
+    """The texts in ``best``, and those of all parts of the page beside it that are not mostly links."""
+    around, at = set(), best.parent
+    while at is not None:
+        around.add(at)
+        at = at.parent
+    parts, chars, linked = [], Counter(), Counter()
+    for number, (holder, text, link_share) in enumerate(blocks):
+        at = holder
+        while at is not best and at not in around and at.parent not in around:
+            at = at.parent
+        # Text that stands directly in an element around the best one is a part of its own.
+        parts.append(number if at in around else at)
+        chars[parts[-1]] += len(text)
+        linked[parts[-1]] += len(text) * link_share
+    return [text for part, (_, text, _) in zip(parts, blocks) if part is best or 2 * linked[part] <= chars[part]]
+
+
 def main_text(html: str | None) -> str:
     """The text of the article in ``html``, one block a line; empty if there is none."""
     blocks = text_blocks(html or "")
@@ -133,6 +153,8 @@ def main_text(html: str | None) -> str:
         return ""
     marked = [x for x in holders.values() if x.name in ("article", "main") and x.points > 0]
     best = max(marked or holders.values(), key=lambda x: x.points)
+    if not marked:
+        return "\n".join(_without_link_lists(blocks, best))
     kept = [best] + [x for x in holders.values() if x.parent is best.parent and x is not best
                      and x.name == best.name and x.points >= 0.2 * best.points]
     return "\n".join(text for holder, text, _ in blocks if any(holder.within(x) for x in kept))

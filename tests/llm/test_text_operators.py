@@ -180,6 +180,14 @@ def test_main_text_of_pages():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>only</nav>") == ""
 
 
+def test_main_text_of_pages_built_of_sections():
+    long = "".join(f"<p>Paragraph {i}, with some words, and some more</p>" for i in range(10))
+    page = f"""<body><div class="nav"><a href=x>Menu</a></div><div><a href=a>One</a> <a href=b>Two</a></div><h1>Title</h1><div><div>{long}</div></div>
+        <h2>Second part</h2><div><p>Short, see <a href=c>this</a></p></div>Loose text<section><p>End</p></section><div class="footer">Foot</div></body>"""
+    assert pages.main_text(page).split("\n") == ["Title", *(f"Paragraph {i}, with some words, and some more" for i in range(10)),
+                                                 "Second part", "Short, see this", "Loose text", "End"]
+
+
 def test_host_rules_and_reputation(spark):
     labelled = spark.createDataFrame([("http://bad.site.org/x", 1)] * 40 + [("http://good.site.net/x", 0)] * 40, "url string, bad int")
     urls = ["http://BAD.site.org/1", "http://good.site.net/2", "http://a.b.com/en/3", "nothing", None, "http://new.other.net"]
