@@ -4,7 +4,8 @@ An item may differ from a document's passage by a number of edits in proportion
 length. Cut into one piece more than that number, it has at least one piece that the
 edits leave whole. One pass of an Aho-Corasick automaton finds every such piece in a
 document; the text around each hit is then compared with the whole item by Myers'
-bit-parallel edit distance.
+bit-parallel edit distance. Short items, which edits would turn into other texts, must
+occur as they are, and not as part of a longer word.
 
 Benchmarks are small beside a corpus, and are broadcast in blocks of bounded size; every
 document is held against every block. Case and white space are ignored.
@@ -32,6 +33,11 @@ def normalise(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def splits_word(text: str, at: int) -> bool:
+    """Whether a letter or digit stands on both sides of the place ``at``."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 def best_distance(pattern: str, text: str) -> int:
     """The fewest edits between ``pattern`` and any substring of ``text`` (Myers 1999)."""
     m = len(pattern)
@@ -53,13 +59,14 @@ def best_distance(pattern: str, text: str) -> int:
 
 
 class Matcher:
-    """Finds items in a text. Items under ``min_chars`` characters are left out, as
-    documents hold such short texts by chance."""
+    """Finds items in a text. Items under ``min_chars`` characters are found only without
+    edits and between word boundaries."""
 
     def __init__(self, items: list[tuple[int, str]], edits: float, min_chars: int):
         pieces = defaultdict(list)
-        self.items = [(key, text) for key, raw in items if len(text := normalise(raw)) >= min_chars]
-        self.budgets = [int(len(text) * edits) for _, text in self.items]
+        self.items = [(key, text) for key, raw in items if (text := normalise(raw))]
+        self.min_chars = min_chars
+        self.budgets = [int(len(text) * edits) if len(text) >= min_chars else 0 for _, text in self.items]
         for i, (_, text) in enumerate(self.items):
             n = self.budgets[i] + 1
             cuts = [len(text) * k // n for k in range(n + 1)]
@@ -87,6 +94,10 @@ class Matcher:
                 (key, item), budget = self.items[i], self.budgets[i]
                 if found.get(key) == 0:
                     continue
+                if len(item) < self.min_chars:
+                    if not (splits_word(text, start) or splits_word(text, start + len(item))):
+                        found[key] = 0
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[key] = 0
                     continue

@@ -120,6 +120,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert found == {1: [(7, 0)], 2: [(7, 3)], 3: [], 4: []}
 
 
+def test_short_benchmark_items_are_found_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "So: two plus  TWO?"), (2, "two plus twofold"), (3, "two plus twp"), (4, "two plus twos, two plus two")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Two plus two"), (8, " ")], "item_id long, text string")
+    found = {r.doc_id: [tuple(x) for x in r["items"]] for r in decontamination.find_items(docs, items, ["doc_id"]).collect()}
+    assert found == {1: [(7, 0)], 2: [], 3: [], 4: [(7, 0)]}
+
+
 def test_myers_distance_matches_dynamic_programming():
     rng = random.Random(1)
     for _ in range(200):
