@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxstar.llm import (byte_passages, decontamination, hosts, lines, mixing, near_duplicates, pages, quality, toxicity,
-                        word_passages)
+from fxstar.llm import (byte_passages, decontamination, hosts, licenses, lines, mixing, near_duplicates, pages, quality, toxicity,
+                        whitening, word_passages)
 from fxstar.llm.frames import read_table
 
 #: Addresses that are allowed or blocked whatever the host's reputation.
@@ -77,3 +77,14 @@ def repeated_byte_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without stretches of 100 bytes that begin earlier."""
     return (byte_passages.remove_passages(read_table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place along the four components in which embeddings differ most."""
+    return (whitening.whiten(read_table(spark, folder, "embeddings"), ["vec_id"])
+            .withColumn("deviation", F.col("deviation").cast("long")))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, in a phrase or by a notice that it holds."""
+    return licenses.scan(read_table(spark, folder, "documents"), ["doc_id"])
