@@ -22,6 +22,8 @@ from fxstar.operators.keys import dense_positions
 
 #: Levels of a tree that one join covers.
 BAND = 6
+#: Runs of 2**RUN rows meet their tree's totals together.
+RUN = 12
 _NO_STEPS = "array<struct<level:int,before:string,after:string>>"
 
 
@@ -33,11 +35,14 @@ def record_digest(*columns: Column) -> Column:
 
 
 def _ranked(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Number the rows of each tree from 0 (``lo``), and add the tree's number of ``leaves``."""
+    """Number the rows of each tree from 0 (``lo``), and add the tree's number of ``leaves``. Rows meet
+    their tree's totals by tree and run of places, so a tree of any size is spread over many tasks."""
     rows = rows.withColumn("_copy", F.monotonically_increasing_id())
     placed = dense_positions(rows, ["tree", *order, "_copy"], rank_col="_place").drop("_copy")
     trees = placed.groupBy("tree").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("leaves"))
-    return placed.join(trees, "tree").withColumn("lo", F.col("_place") - F.col("_first")).drop("_place", "_first")
+    runs = F.sequence(F.shiftright("_first", RUN), F.shiftright(F.col("_first") + F.col("leaves") - 1, RUN))
+    placed = placed.withColumn("_run", F.shiftright("_place", RUN)).join(trees.withColumn("_run", F.explode(runs)), ["tree", "_run"])
+    return placed.withColumn("lo", F.col("_place") - F.col("_first")).drop("_place", "_first", "_run")
 
 
 def _subtrees(nodes: DataFrame, low: int) -> DataFrame:
