@@ -86,6 +86,16 @@ def fact_detail(facts: DataFrame, dim: DataFrame) -> DataFrame:
                          "local_currency", "loaded_at")
 
 
+def with_first_load(facts: DataFrame) -> DataFrame:
+    """Add ``_first``: when a fact of the same content (all but its id and load time, NULLs equal)
+    was first loaded."""
+    content = [c for c in facts.columns if c not in ("sale_id", "loaded_at", "_n")]
+    firsts = (facts.groupBy(*content).agg(F.min("loaded_at").alias("_first"))
+                   .select(*[F.col(c).alias(f"_f_{c}") for c in content], "_first"))
+    joined = facts.alias("b").join(firsts, [F.col(f"b.{c}").eqNullSafe(F.col(f"_f_{c}")) for c in content])
+    return joined.select("b.*", "_first")
+
+
 def rerun_duplicates(facts: DataFrame) -> DataFrame:
     """Per load batch (date_key, loaded_at): its facts, and how many repeat a fact
     that an earlier batch of the same date already loaded (NULLs equal).
@@ -93,15 +103,8 @@ def rerun_duplicates(facts: DataFrame) -> DataFrame:
     Identical facts collapse in a partial aggregate first, so a heavily
     repeated fact costs one row per partition, not one per copy.
     """
-    content = [c for c in facts.columns if c not in ("sale_id", "loaded_at")]
-    per_content = (facts.groupBy(*content, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
-                        .alias("b"))
-    firsts = (per_content.groupBy(*content).agg(F.min("loaded_at").alias("_first"))
-                         .select(*[F.col(c).alias(f"_f_{c}") for c in content], "_first"))
-    joined = per_content.join(firsts, [F.col(f"b.{c}").eqNullSafe(F.col(f"_f_{c}"))
-                                       for c in content])
-    return joined.groupBy(F.col("b.date_key").alias("date_key"),
-                          F.col("b.loaded_at").alias("loaded_at")).agg(
+    counted = facts.groupBy(*[c for c in facts.columns if c != "sale_id"]).agg(F.count(F.lit(1)).alias("_n"))
+    return with_first_load(counted).groupBy("date_key", "loaded_at").agg(
         F.sum("_n").cast("bigint").alias("facts"),
-        F.coalesce(F.sum(F.when(F.col("b.loaded_at") > F.col("_first"), F.col("_n"))),
+        F.coalesce(F.sum(F.when(F.col("loaded_at") > F.col("_first"), F.col("_n"))),
                    F.lit(0)).cast("bigint").alias("repeated"))

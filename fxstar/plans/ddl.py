@@ -8,9 +8,17 @@ required columns are checked by the constraint check instead.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fxstar.functions.dates import as_datetime, ts_ntz
+from fxstar.operators.backfill import consolidated_history
+from fxstar.operators.staging import VIOLATIONS, StagingRules, conform, fits, misfits
+from fxstar.sources.feeds import Feeds
 
-from fxstar.functions.dates import as_datetime
+DATABASE = "fxstar_wh"
 
 # (column, type, default or None, comment) per table; "{run_ts}" is the load time.
 TABLES = {
@@ -102,19 +110,71 @@ def table_ddl(database: str, name: str, location: str, run_ts) -> str:
             f"LOCATION {_quote(location)}\nCOMMENT {_quote(comment)}")
 
 
-def warehouse_tables(spark: SparkSession, root: str, run_ts, database: str = "fxstar_wh") -> DataFrame:
-    """Drop and recreate every warehouse table definition at ``root``/<table>;
-    returns one row per column with its type, default and comment as the catalog
-    now holds them. Dropping an external table removes only its definition."""
+def create_tables(spark: SparkSession, root: str, run_ts, database: str = DATABASE) -> None:
+    """Drop and recreate every warehouse table definition at ``root``/<table>. Dropping an
+    external table removes only its definition."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    rows = []
-    for name, (_, columns, _) in TABLES.items():
+    for name in TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.sql(table_ddl(database, name, f"{root.rstrip('/')}/{name}", run_ts))
+
+
+def split_misfits(df: DataFrame, name: str, run_ts) -> tuple[DataFrame, DataFrame]:
+    """Rows in the columns and types that table ``name`` declares, and those with a text or number
+    that doesn't fit. Both come from one pinned copy, so checks and loads see the same rows."""
+    declared = {c: t for c, t, _, _ in TABLES[name][1]}
+    width = lambda kind: [(c, [int(n) for n in re.findall(r"\d+", t)]) for c, t in declared.items()
+                          if t.startswith(kind) and c in df.columns]
+    floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    rules = StagingRules({c: n for c, (n,) in width("VARCHAR")},
+                         {c: (p, s) for c, (p, s) in width("DECIMAL") if c in floats})
+    stamped = df if "loaded_at" in df.columns or "loaded_at" not in declared else df.withColumn("loaded_at", ts_ntz(run_ts))
+    loaded_at = [F.col("loaded_at").alias("_loaded")] if "loaded_at" in declared else []
+    checked = conform(stamped.select(*declared, *loaded_at), rules, run_ts, [*declared, "_loaded"])
+    if loaded_at:
+        checked = checked.withColumn("loaded_at", F.col("_loaded")).drop("_loaded")
+    pinned = checked.select(*declared, VIOLATIONS).checkpoint(eager=True)
+    return fits(pinned), misfits(pinned)
+
+
+def fill_tables(spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, DataFrame]],
+                database: str = DATABASE) -> None:
+    """Load each table's fitting rows through the catalog, and write its misfits to quarantine.
+    Partitioned tables are dealt by date, large dates to several tasks."""
+    for name, (good, bad) in tables.items():
+        bad.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine/{name}")
+        partitions = TABLES[name][2]
+        dealt = good.hint("rebalance", *partitions) if partitions else good
+        dealt.write.insertInto(f"{database}.{name}", overwrite=True)
+
+
+def table_contents(spark: SparkSession, run_ts, database: str = DATABASE) -> DataFrame:
+    """One row per column with its type, default and comment as the catalog holds them, the
+    table's rows, and how many of them have a value there."""
+    rows = []
+    for name, (_, columns, _) in TABLES.items():
         defaults = {c: _default_sql(d, run_ts).replace(" DEFAULT ", "") or None
                     for c, _, d, _ in columns}
+        counts = spark.table(f"{database}.{name}").agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c, _, _, _ in columns]).first()
         for col in spark.catalog.listColumns(f"{database}.{name}"):
             rows.append((name, col.name, col.dataType, defaults.get(col.name), col.description,
-                         bool(col.isPartition)))
+                         bool(col.isPartition), counts["_rows"], counts[col.name]))
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, "
-                                       "default_value string, comment string, is_partition boolean")
+                                       "default_value string, comment string, is_partition boolean, "
+                                       "n_rows bigint, n_values bigint")
+
+
+def warehouse_tables(feeds: Feeds, dim: DataFrame, facts: DataFrame, root: str, run_ts,
+                     database: str = DATABASE) -> DataFrame:
+    """Recreate the warehouse tables and load them: the raw staging tables from the feeds, the
+    consolidated one as every date's staging load would fill it, the dimension and the facts from
+    the given tables. Returns what each column then holds."""
+    spark = dim.sparkSession
+    loads = {"staging_products": feeds.products, "staging_fx": feeds.fx, "staging_extras": feeds.extras,
+             "staging_consolidated": consolidated_history(feeds.products, feeds.fx, feeds.extras, run_ts=run_ts),
+             "dim_product": dim, "fact_sales": facts.withColumn("batch_id", F.lit("initial"))}
+    ready = {name: split_misfits(df, name, run_ts) for name, df in loads.items()}
+    create_tables(spark, root, run_ts, database)
+    fill_tables(spark, root, ready, database)
+    return table_contents(spark, run_ts, database)

@@ -605,7 +605,67 @@ SELECT b.payload_id, b.endpoint, b.url, b.status, b.error, b.fetched_at, m.rates
 FROM base b JOIN maps m ON b.payload_id = m.payload_id AND b.body IS NOT DISTINCT FROM m.body
  AND b.fetched_at = m.fetched_at"""
 
+# The landed responses as feeds: per date and code, the rate fetched last.
+_LATEST_RATES = f"""{_TRIAGE},
+latest AS (
+  SELECT CAST(fetched_at AS DATE) AS date, code, v, fetched_at FROM (
+    SELECT ok.fetched_at, ok.payload_id, k.key AS code, k.id AS pos, {_NUMERIC} AS v
+    FROM ok, json_each(ok.jbody, '$.rates') k WHERE json_type(ok.jbody, '$.rates') = 'OBJECT')
+  WHERE v IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY CAST(fetched_at AS DATE), code
+                             ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1),
+api_fx AS (
+  SELECT date, 'USD' AS base_currency, code AS quote_currency, round_even(v * 10000, 0) / 10000 AS fx_rate,
+         fetched_at AS landed_at FROM latest)"""
+
+# The backfill over those feeds, from an empty warehouse. Extras name other products, so none match.
+BUILT_WAREHOUSE_SQL = _HISTORY.replace("WITH RECURSIVE ", f"""WITH RECURSIVE {_LATEST_RATES},
+price_quotes AS (
+  SELECT 'CURR_' || code AS product_id, 'Moneda ' || code AS name, 'Forex' AS category,
+         CASE WHEN v > 0 THEN round_even((1.0 / v) * 10000, 0) / 10000 ELSE 0.0 END AS price_usd,
+         date, fetched_at AS landed_at FROM latest),
+fx_quotes AS (SELECT * FROM api_fx),
+product_extras AS (SELECT * FROM memory.main.product_extras WHERE false),
+product_versions AS (SELECT * FROM memory.main.product_versions WHERE false),
+""", 1) + """
+SELECT s.product_id, s.date, s.price_usd, s.fx_rate, s.price_local, s.local_currency, b.name, b.category,
+       b.base_price, b.valid_from, b.valid_to, b.is_current
+FROM staged_all s JOIN bf b ON s.product_id = b.product_id AND s.date >= b.valid_from
+ AND (b.valid_to IS NULL OR s.date <= b.valid_to)"""
+
+RECONCILED_RATES_SQL = f"""WITH {_LATEST_RATES},
+feed AS (
+  SELECT date, quote_currency, fx_rate FROM fx_quotes
+  WHERE base_currency = 'USD' AND fx_rate IS NOT NULL AND NOT isnan(fx_rate)
+  QUALIFY row_number() OVER (PARTITION BY date, quote_currency ORDER BY landed_at DESC, fx_rate DESC) = 1)
+SELECT coalesce(a.date, f.date) AS date, coalesce(a.quote_currency, f.quote_currency) AS quote_currency,
+       a.fx_rate AS api_rate, f.fx_rate AS feed_rate,
+       CASE WHEN f.fx_rate <> 0 THEN a.fx_rate / f.fx_rate - 1 END AS deviation
+FROM api_fx a FULL JOIN feed f ON a.date = f.date AND a.quote_currency = f.quote_currency"""
+
+WAREHOUSE_REPAIRS_SQL = """
+WITH flagged AS (
+  SELECT *, coalesce(is_current, CASE WHEN valid_to IS NULL THEN 1 ELSE 0 END) AS flag FROM product_versions),
+ranked AS (
+  SELECT *, row_number() OVER w AS place, first_value(valid_from) OVER w AS kept_from FROM flagged
+  WINDOW w AS (PARTITION BY product_id, flag ORDER BY valid_from DESC, product_key DESC)),
+first_loads AS (
+  SELECT *, min(loaded_at) OVER (PARTITION BY product_key, date_key, price_usd, fx_rate, price_local, volume,
+                                 local_currency, rating, pipeline_version) AS first_loaded FROM price_facts)
+SELECT 'product_versions' AS table_name, product_key AS row_key,
+       CASE WHEN flag = 1 AND place > 1 THEN 'closed' ELSE 'flag_set' END AS action,
+       CASE WHEN flag = 1 AND place > 1 THEN CAST(kept_from - INTERVAL 1 DAY AS DATE) ELSE valid_to END AS valid_to,
+       CAST(CASE WHEN flag = 1 AND place > 1 THEN 0 ELSE flag END AS SMALLINT) AS is_current
+FROM ranked WHERE is_current IS NULL OR (flag = 1 AND place > 1)
+UNION ALL
+SELECT 'price_facts', sale_id, CASE WHEN loaded_at > first_loaded THEN 'reloaded' ELSE 'orphan' END, NULL, NULL
+FROM first_loads
+WHERE loaded_at > first_loaded OR product_key NOT IN (SELECT product_key FROM product_versions)"""
+
 SQL_BY_QUERY = {
+    "warehouse_repair": WAREHOUSE_REPAIRS_SQL,
+    "warehouse_build": BUILT_WAREHOUSE_SQL,
+    "rates_reconcile": RECONCILED_RATES_SQL,
     "clean_feed": CLEANED_PRICE_FEED_SQL,
     "cleaning_counts": CLEANING_COUNTS_SQL,
     "source_coverage": SOURCE_COVERAGE_SQL,

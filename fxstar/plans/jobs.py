@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxstar.functions.dates import midnight_after
 from fxstar.operators import backfill, cleaning, facts, pricing, quality, reports, scd2, staging
 from fxstar.operators.keys import max_key
 from fxstar.plans.params import RunParams, default_params
@@ -404,7 +405,31 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the staging, dimension and fact tables under a fresh warehouse folder."""
+    """Create the staging, dimension and fact tables, load the feeds and the existing
+    warehouse into them, and report what each column holds."""
     from fxstar.plans.ddl import warehouse_tables as create
+    feeds = read_feeds(spark, data_dir)
+    return create(feeds, read_table(spark, data_dir, "product_versions"), read_table(spark, data_dir, "price_facts"),
+                  new_output_dir(spark, "tables"), default_params(feeds).run_ts)
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole warehouse from the landed responses, as of the day after the last one."""
+    from fxstar.plans.build import warehouse_build as build
+    payloads = _payloads(spark, data_dir)
+    last = payloads.agg(F.max(F.to_date("fetched_at"))).first()[0]
+    return build(payloads, new_output_dir(spark, "build"), midnight_after(last or dt.date.min))
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the given dimension and facts into fresh copies; returns what changed."""
+    from fxstar.plans.repair import warehouse_repair as repair
     p = default_params(read_feeds(spark, data_dir))
-    return create(spark, new_output_dir(spark, "tables"), p.run_ts)
+    return repair(read_table(spark, data_dir, "product_versions"), read_table(spark, data_dir, "price_facts"),
+                  new_output_dir(spark, "repair"), p.run_ts)
+
+
+def rates_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of the landed responses beside those of the FX feed, per date and currency."""
+    from fxstar.sources import payloads
+    return payloads.rates_reconcile(_payloads(spark, data_dir), read_table(spark, data_dir, "fx_quotes"))
