@@ -404,6 +404,15 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.final_dimension()
 
 
+def fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts that late price rows tie to another product version, per landing date."""
+    from fxstar.streaming.restatements import fact_restatements as run
+    feeds = read_feeds(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "restatements")
+    return run(spark, file_pattern(f"{data_dir}/price_quotes.parquet"), read_table(spark, data_dir, "product_versions"),
+               feeds.fx, feeds.extras, out, ckpt)
+
+
 def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the staging, dimension and fact tables, load the feeds and the existing
     warehouse into them, and report what each column holds."""
