@@ -26,6 +26,7 @@ from fxstar.operators.staging import staged_rows
 from fxstar.schemas import CONSOLIDATED_COLUMNS, DIM_COLUMNS
 
 _OBS = "struct<date:date,name:string,category:string,price:decimal(18,4)>"
+_DAY = "struct<at:int,name:string,category:string,price:decimal(18,4),date:date>"
 _INIT = ("struct<product_key:bigint,name:string,category:string,price:decimal(18,4),"
          "closed_on:date>")
 
@@ -68,27 +69,21 @@ def _differs(a_name: Column, a_cat: Column, a_price: Column, o: Column) -> Colum
 
 
 def _step(acc: Column, o: Column) -> Column:
-    """One day of the merge for one product."""
+    """One day of the merge for one product. Opened versions are kept as positions in its days."""
     reclosed = F.transform(acc["init"], lambda v: F.when(
         v["closed_on"].isNull() & _differs(v["name"], v["category"], v["price"], o),
         v.withField("closed_on", o["date"])).otherwise(v))
     all_closed = F.forall(reclosed, lambda v: v["closed_on"].isNotNull())
-    opened = F.array_append(acc["opened"], o)
-    open_new = F.struct(acc["init"].alias("init"), F.lit(True).alias("has_last"),
-                        o.alias("last"), opened.alias("opened"))
-    from_init = F.when(all_closed, F.struct(reclosed.alias("init"), F.lit(True).alias("has_last"),
-                                            o.alias("last"), opened.alias("opened"))) \
-                 .otherwise(F.struct(reclosed.alias("init"), F.lit(False).alias("has_last"),
-                                     acc["last"].alias("last"), acc["opened"].alias("opened")))
+    opening = lambda init: F.struct(init.alias("init"), o.alias("last"), F.array_append(acc["opened"], o["at"]).alias("opened"))
+    waiting = F.struct(reclosed.alias("init"), acc["last"].alias("last"), acc["opened"].alias("opened"))
     last = acc["last"]
-    return F.when(acc["has_last"], F.when(
-        _differs(last["name"], last["category"], last["price"], o), open_new).otherwise(acc)) \
-        .otherwise(from_init)
+    return F.when(last.isNull(), F.when(all_closed, opening(reclosed)).otherwise(waiting)) \
+        .when(_differs(last["name"], last["category"], last["price"], o), opening(acc["init"])).otherwise(acc)
 
 
 def fold_history(dim: DataFrame, reps: DataFrame) -> DataFrame:
-    """Per product: initial current versions with the date each closes on, and
-    the versions opened, in date order."""
+    """Per product: initial current versions (``init``) with the date each closes on, and the
+    versions opened (``opened``), in date order, with the date of the next one."""
     obs = reps.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct(
         "date", "name", "category", F.col("price_usd").cast("decimal(18,4)").alias("price")))
         .cast(f"array<{_OBS}>")).alias("obs"))
@@ -96,12 +91,15 @@ def fold_history(dim: DataFrame, reps: DataFrame) -> DataFrame:
         "product_key", "name", "category", F.col("base_price").alias("price"),
         F.lit(None).cast("date").alias("closed_on"))).cast(f"array<{_INIT}>").alias("init"))
     joined = obs.join(init, "product_id", "left")
+    days = F.transform("obs", lambda o, i: F.struct(i.alias("at"), o["name"].alias("name"), o["category"].alias("category"),
+                                                    o["price"].alias("price"), o["date"].alias("date")))
     zero = F.struct(
         F.coalesce(F.col("init"), F.array().cast(f"array<{_INIT}>")).alias("init"),
-        F.lit(False).alias("has_last"),
-        F.lit(None).cast(_OBS).alias("last"),
-        F.array().cast(f"array<{_OBS}>").alias("opened"))
-    return joined.select("product_id", F.aggregate("obs", zero, _step).alias("s"))
+        F.lit(None).cast(_DAY).alias("last"), F.array().cast("array<int>").alias("opened"))
+    folded = joined.select("product_id", "obs", F.aggregate(days, zero, _step).alias("s"))
+    opened = F.transform("s.opened", lambda at, i: F.struct(
+        F.get("obs", at).alias("o"), F.get("obs", F.get("s.opened", i + 1))["date"].alias("next_from")))
+    return folded.select("product_id", "s.init", opened.alias("opened"))
 
 
 def _stamper(run_ts, stamp):
@@ -123,18 +121,17 @@ def backfill_changes(dim: DataFrame, staged_all: DataFrame, run_ts, stamp=None):
     at = _stamper(run_ts, stamp)
     reps = representatives(staged_all.filter(F.col("date").isNotNull()), ("product_id", "date"))
     folded = fold_history(dim, reps).checkpoint(eager=True)
-    closes = (folded.select(F.explode("s.init").alias("v"))
+    closes = (folded.select(F.explode("init").alias("v"))
                     .filter(F.col("v.closed_on").isNotNull())
                     .select(F.col("v.product_key").alias("product_key"),
                             F.col("v.closed_on").alias("closed_on")))
-    exploded = folded.select("product_id", F.posexplode("s.opened").alias("i", "o"),
-                             F.size("s.opened").alias("_n"), "s.opened")
-    next_from = F.element_at("opened", (F.col("i") + 2).cast("int"))["date"]
-    has_next = F.col("i") + 1 < F.col("_n")
+    exploded = folded.select("product_id", F.inline("opened"))
+    next_from = F.col("next_from")
+    has_next = next_from.isNotNull()
     opened = exploded.select(
         "product_id", F.col("o.name").alias("name"), F.col("o.category").alias("category"),
         F.col("o.price").alias("base_price"), F.col("o.date").alias("valid_from"),
-        F.when(has_next, F.date_sub(next_from, 1)).alias("valid_to"),
+        F.date_sub(next_from, 1).alias("valid_to"),
         F.when(has_next, F.lit(0)).otherwise(F.lit(1)).cast("smallint").alias("is_current"),
         at(F.col("o.date")).alias("created_at"),
         F.when(has_next, at(next_from)).otherwise(at(F.col("o.date"))).alias("updated_at"))

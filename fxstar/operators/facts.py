@@ -37,25 +37,19 @@ def fact_load(staged: DataFrame, merged_dim: DataFrame, run_ts, start_after: int
     return assign_keys(facts, "sale_id", SALE_ORDER, start_after).select(*FACT_COLUMNS)
 
 
-def version_lookup(staged: DataFrame, versions: DataFrame, valid_on) -> DataFrame:
-    """(product_id, date, product_key) for every distinct staged (product, date)
-    and each version ``valid_on(versions, date)`` selects.
-
-    The range condition is evaluated once per product and date instead of once
-    per staged row; staged rows then meet their versions by an equi-join on
-    (product_id, date), which spreads a heavily quoted product over its dates.
-    Adaptive execution broadcasts the lookup if it turns out small, and splits any
-    hot product and date.
+def version_lookup(staged: DataFrame, versions: DataFrame) -> DataFrame:
+    """(product_id, date, product_key) for each day on which a version is valid, from valid_from
+    (NULL: always) to valid_to (NULL: no end), within the product's staged dates.
+
+    Versions are laid out day by day, so staged rows meet theirs by an equi-join on
+    product_id and date, and no date is ever compared with other versions of its product. That
+    also spreads a heavily quoted product over its dates. Adaptive execution broadcasts
+    the lookup if it turns out small, and splits any hot product and date.
     """
-    days = staged.select("product_id", "date").filter(F.col("date").isNotNull()).distinct()
-    v = versions.withColumnRenamed("product_id", "_v_id")
-    joined = days.join(v, [days["product_id"] == v["_v_id"], valid_on(v, days["date"])], "inner")
-    return joined.select("product_id", "date", "product_key")
-
-
-def valid_between(v: DataFrame, day) -> F.Column:
-    """valid_from <= day <= valid_to, an open valid_to meaning no end."""
-    return (day >= v["valid_from"]) & (v["valid_to"].isNull() | (day <= v["valid_to"]))
+    span = staged.groupBy("product_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    low, high = F.greatest("valid_from", "_first"), F.least("valid_to", "_last")
+    return versions.join(span, "product_id").select(
+        "product_id", F.explode(F.when(low <= high, F.sequence(low, high))).alias("date"), "product_key")
 
 
 def fact_backfill(staged_all: DataFrame, dim: DataFrame, run_ts, start_after: int,
@@ -63,7 +57,7 @@ def fact_backfill(staged_all: DataFrame, dim: DataFrame, run_ts, start_after: in
     """Facts for every staged row, each tied to the version valid on the row's own
     date: valid_from <= date <= valid_to, an open valid_to meaning no end."""
     versions = dim.select("product_id", "product_key", "valid_from", "valid_to")
-    lookup = version_lookup(staged_all, versions, valid_between)
+    lookup = version_lookup(staged_all, versions)
     joined = staged_all.join(lookup, ["product_id", "date"], "inner")
     facts = _fact_columns(joined, run_ts)
     if not keep_product_id:

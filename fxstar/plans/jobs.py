@@ -325,7 +325,7 @@ def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     dim, staged_all, p = _backfill(spark, data_dir)
     pinned = staged_all.checkpoint(eager=True)
     versions = backfill.scd2_backfill(dim, pinned, p.run_ts).select("product_id", "valid_from", "valid_to")
-    dates = facts.version_lookup(pinned, versions.withColumn("product_key", F.lit(0)), facts.valid_between)
+    dates = facts.version_lookup(pinned, versions.withColumn("product_key", F.lit(0)))
     daily = scd2.representatives(pinned, ("product_id", "date"))
     return reports.price_moves(daily.join(dates.select("product_id", "date").distinct(), ["product_id", "date"]))
 

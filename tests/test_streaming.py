@@ -121,3 +121,24 @@ def test_incremental_load_equals_backfill_across_restart(spark, request, folder,
     assert len(sale_ids) == len(set(sale_ids))
     assert min(sale_ids) > facts0.agg(F.max("sale_id")).first()[0]
     assert spark.read.parquet(f"{out}/dim").select("batch_id").distinct().count() == 3
+
+
+def test_batch_that_breaks_a_rule_publishes_nothing(spark, sf001, scratch, monkeypatch):
+    from fxstar.operators import facts as fact_ops
+    feeds = read_feeds(spark, sf001)
+    dim0, facts0 = read_table(spark, sf001, "product_versions"), read_table(spark, sf001, "price_facts")
+    paths = split_files(f"{sf001}/price_quotes.parquet", "landed_at", 2, scratch)
+    landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out"
+    load = lambda: incremental_load(spark, landing, dim0, facts0, feeds.fx, feeds.extras, out, ckpt)
+    land(paths[:1], landing)
+    before = load()
+    dim, facts_before = rows_of(before.final_dimension()), rows_of(before.final_facts())
+    land(paths[1:], landing)
+    numbered = fact_ops.assign_keys
+    # A fault made up for the test: all new sale ids are the same.
+    monkeypatch.setattr(fact_ops, "assign_keys", lambda df, key, *rest: numbered(df, key, *rest).withColumn(key, F.lit(10**9)))
+    with pytest.raises(Exception, match="duplicate_sale_id"):
+        load()
+    assert rows_of(before.final_dimension()) == dim and rows_of(before.final_facts()) == facts_before
+    monkeypatch.undo()
+    assert load().final_facts().count() > before.facts0.limit(0).count()
