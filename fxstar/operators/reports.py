@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fxstar.functions.dates import ts_ntz
 from fxstar.functions.numeric import nan_to_null
+from fxstar.operators.cleaning import FILL_TEXT
 from fxstar.operators.keys import dense_positions
 from fxstar.session import checkpoint_root
 
@@ -167,3 +168,19 @@ def price_moves(daily: DataFrame) -> DataFrame:
     largest = F.max_by(F.struct("date", "previous_date", "price_usd", "previous_price", "price_move"),
                        F.struct(F.abs("price_move"), -F.unix_date("date")))
     return moves.groupBy("product_id").agg(largest.alias("m")).select("product_id", "m.*")
+
+
+def category_index(daily: DataFrame) -> DataFrame:
+    """A price index per category, 100 on its first date. ``daily`` has one ``price_usd`` and
+    ``category`` per product and date.
+
+    Each date moves the index by the geometric mean of its products' prices against their
+    previous ones in the same category; a date without any leaves it as it is."""
+    category = F.lower(F.trim("category"))
+    prices = daily.withColumn("category", category).filter(
+        (F.col("price_usd") > 0) & F.col("date").isNotNull() & (F.col("category") != FILL_TEXT.lower()) & (F.col("product_id") != FILL_TEXT))
+    price = F.col("price_usd").cast("double")
+    moved = prices.withColumn("move", F.log(price / F.lag(price).over(Window.partitionBy("product_id", "category").orderBy("date"))))
+    days = moved.groupBy("category", "date").agg(F.count(F.lit(1)).alias("products"), F.coalesce(F.avg("move"), F.lit(0.0)).alias("move"))
+    so_far = Window.partitionBy("category").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("category", "date", "products", (100 * F.exp(F.sum("move").over(so_far))).alias("price_index"))

@@ -662,7 +662,70 @@ SELECT 'price_facts', sale_id, CASE WHEN loaded_at > first_loaded THEN 'reloaded
 FROM first_loads
 WHERE loaded_at > first_loaded OR product_key NOT IN (SELECT product_key FROM product_versions)"""
 
+_ALL_FACTS = """,
+tied AS (
+  SELECT b.product_key, b.product_id, b.valid_from, b.category, CAST(strftime(s.date, '%Y%m%d') AS INTEGER) AS date_key, s.date
+  FROM staged_all s JOIN bf b ON s.product_id = b.product_id AND s.date >= b.valid_from
+   AND (b.valid_to IS NULL OR s.date <= b.valid_to)),
+all_facts AS (SELECT product_key, date_key FROM price_facts UNION ALL SELECT product_key, date_key FROM tied)"""
+
+ROLLED_BACK_WAREHOUSE_SQL = _HISTORY + _ALL_FACTS + """,
+undone AS (SELECT *, coalesce(is_current = 0 AND valid_to >= DATE '2024-05-31', false) AS reopens
+           FROM bf WHERE valid_from < DATE '2024-06-01')
+SELECT product_id, name, category, base_price, valid_from, CASE WHEN NOT reopens THEN valid_to END AS valid_to,
+       CAST(CASE WHEN reopens THEN 1 ELSE is_current END AS SMALLINT) AS is_current,
+       CAST((SELECT count(*) FROM all_facts f WHERE f.product_key = u.product_key AND f.date_key < 20240601) AS BIGINT) AS facts
+FROM undone u"""
+
+RETIRED_VERSIONS_SQL = _HISTORY + """,
+seen AS (SELECT product_id, max(date) AS last FROM p_clean WHERE date IS NOT NULL GROUP BY product_id),
+feed AS (SELECT min(date) AS first, max(date) AS last FROM p_clean)
+SELECT b.product_id, b.name, b.category, b.base_price, b.valid_from,
+       coalesce(s.last, CAST(feed.first - INTERVAL 1 DAY AS DATE)) AS valid_to
+FROM bf b CROSS JOIN feed LEFT JOIN seen s ON b.product_id = s.product_id
+WHERE b.is_current = 1 AND feed.last IS NOT NULL AND coalesce(s.last <= feed.last - INTERVAL 7 DAY, true)"""
+
+COMPACTED_DIMENSION_SQL = _HISTORY + _ALL_FACTS + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY valid_from, product_key) AS place,
+         CASE WHEN name <> 'N/A' THEN lower(trim(regexp_replace(name, ' +', ' ', 'g'))) END AS n,
+         CASE WHEN category <> 'N/A' THEN lower(trim(regexp_replace(category, ' +', ' ', 'g'))) END AS c,
+         CASE WHEN base_price <> 0 THEN base_price END AS p
+  FROM bf),
+walk(product_id, place, grp, n, c, p, valid_to) AS (
+  SELECT product_id, place, 1, n, c, p, valid_to FROM numbered WHERE place = 1
+  UNION ALL
+  SELECT product_id, place, CASE WHEN joins THEN grp ELSE grp + 1 END, CASE WHEN joins THEN coalesce(wn, n) ELSE n END,
+         CASE WHEN joins THEN coalesce(wc, c) ELSE c END, CASE WHEN joins THEN coalesce(wp, p) ELSE p END, valid_to
+  FROM (SELECT v.*, w.grp, w.n AS wn, w.c AS wc, w.p AS wp,
+               coalesce(w.valid_to + 1 = v.valid_from AND coalesce(w.n = v.n, true) AND coalesce(w.c = v.c, true)
+                        AND coalesce(abs(w.p - v.p) <= 0.01, true), false) AS joins
+        FROM walk w JOIN numbered v ON v.product_id = w.product_id AND v.place = w.place + 1)),
+counted AS (SELECT v.*, w.grp, (SELECT count(*) FROM all_facts f WHERE f.product_key = v.product_key) AS n_facts
+            FROM numbered v JOIN walk w ON v.product_id = w.product_id AND v.place = w.place)
+SELECT product_id, arg_min_null(name, CASE WHEN n IS NULL THEN 1000000 ELSE 0 END + place) AS name,
+       arg_min_null(category, CASE WHEN c IS NULL THEN 1000000 ELSE 0 END + place) AS category,
+       arg_min_null(base_price, CASE WHEN p IS NULL THEN 1000000 ELSE 0 END + place) AS base_price,
+       min(valid_from) AS valid_from, arg_max_null(valid_to, place) AS valid_to, arg_max_null(is_current, place) AS is_current,
+       CAST(count(*) AS BIGINT) AS versions, CAST(sum(n_facts) AS BIGINT) AS facts
+FROM counted GROUP BY product_id, grp"""
+
+CATEGORY_INDEX_SQL = _HISTORY + _ALL_FACTS + """,
+placed AS (
+  SELECT r.product_id, r.date, CAST(r.price AS DOUBLE) AS price, lower(trim(t.category)) AS category
+  FROM reps r JOIN (SELECT product_id, date, category FROM tied QUALIFY row_number() OVER (
+    PARTITION BY product_id, date ORDER BY valid_from DESC, product_key DESC) = 1) t ON r.product_id = t.product_id AND r.date = t.date
+  WHERE r.price > 0 AND r.product_id <> 'N/A' AND t.category <> 'N/A'),
+moved AS (SELECT *, ln(price / lag(price) OVER (PARTITION BY product_id, category ORDER BY date)) AS move FROM placed),
+days AS (SELECT category, date, count(*) AS products, coalesce(avg(move), 0) AS move FROM moved GROUP BY category, date)
+SELECT category, date, CAST(products AS BIGINT) AS products,
+       100 * exp(sum(move) OVER (PARTITION BY category ORDER BY date)) AS price_index FROM days"""
+
 SQL_BY_QUERY = {
+    "warehouse_rollback": ROLLED_BACK_WAREHOUSE_SQL,
+    "retire_delisted": RETIRED_VERSIONS_SQL,
+    "dimension_compact": COMPACTED_DIMENSION_SQL,
+    "category_index": CATEGORY_INDEX_SQL,
     "warehouse_repair": WAREHOUSE_REPAIRS_SQL,
     "warehouse_build": BUILT_WAREHOUSE_SQL,
     "rates_reconcile": RECONCILED_RATES_SQL,

@@ -18,7 +18,7 @@ from fxstar.functions.dates import midnight_after
 from fxstar.operators import backfill, cleaning, facts, pricing, quality, reports, scd2, staging
 from fxstar.operators.keys import max_key
 from fxstar.plans.params import RunParams, default_params
-from fxstar.schemas import FACT_COLUMNS
+from fxstar.schemas import DIM_COLUMNS, FACT_COLUMNS
 from fxstar.session import new_output_dir
 from fxstar.sources.feeds import Feeds, first_feed_date, read_feeds, read_table
 
@@ -320,14 +320,84 @@ def monthly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_candles(consolidate(spark, data_dir))
 
 
+def _daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's representative per date on which it has facts, with ``fact_category``: that
+    of the version the facts belong to (of several, the one that opened last)."""
+    dim, staged_all, p = _backfill(spark, data_dir)
+    pinned = staged_all.checkpoint(eager=True)
+    versions = backfill.scd2_backfill(dim, pinned, p.run_ts).checkpoint(eager=True)
+    latest = F.max_by("category", F.struct("valid_from", "product_key")).alias("fact_category")
+    dates = (facts.version_lookup(pinned, versions).join(versions.select("product_key", "category", "valid_from"), "product_key")
+             .groupBy("product_id", "date").agg(latest))
+    return scd2.representatives(pinned, ("product_id", "date")).join(dates, ["product_id", "date"])
+
+
 def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's largest day-over-day price move, over the dates it has facts for."""
+    return reports.price_moves(_daily_prices(spark, data_dir))
+
+
+def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price index per category, each product in the category it had that day."""
+    return reports.category_index(_daily_prices(spark, data_dir).drop("category").withColumnRenamed("fact_category", "category"))
+
+
+def _backfilled_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Dimension and facts as a backfill leaves them, the given facts included."""
     dim, staged_all, p = _backfill(spark, data_dir)
     pinned = staged_all.checkpoint(eager=True)
-    versions = backfill.scd2_backfill(dim, pinned, p.run_ts).select("product_id", "valid_from", "valid_to")
-    dates = facts.version_lookup(pinned, versions.withColumn("product_key", F.lit(0)))
-    daily = scd2.representatives(pinned, ("product_id", "date"))
-    return reports.price_moves(daily.join(dates.select("product_id", "date").distinct(), ["product_id", "date"]))
+    bf = backfill.scd2_backfill(dim, pinned, p.run_ts).checkpoint(eager=True)
+    base = read_table(spark, data_dir, "price_facts")
+    new = facts.fact_backfill(pinned, bf, p.run_ts, max_key(base, "sale_id"))
+    return bf, base.select(*FACT_COLUMNS).unionByName(new).checkpoint(eager=True)
+
+
+def _write_warehouse(dim: DataFrame, fact_rows: DataFrame, out: str) -> None:
+    from fxstar.plans.warehouse import append_facts
+    dim.select(*DIM_COLUMNS).write.parquet(f"{out}/dim_product")
+    append_facts(fact_rows.select(*FACT_COLUMNS), f"{out}/fact_sales", batch_id="all")
+
+
+def _with_fact_counts(dim: DataFrame, fact_rows: DataFrame) -> DataFrame:
+    counts = fact_rows.groupBy("product_key").agg(F.count(F.lit(1)).alias("facts"))
+    return dim.join(counts, "product_key", "left").withColumn("facts", F.coalesce("facts", F.lit(0)).cast("bigint"))
+
+
+def warehouse_rollback(spark: SparkSession, data_dir: str, undo_from: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
+    """Undo every load from ``undo_from`` on, in fresh copies of the backfilled tables; returns the
+    remaining versions with their number of facts."""
+    from fxstar.operators.history import rolled_back
+    dim, fact_rows = _backfilled_warehouse(spark, data_dir)
+    left = rolled_back(dim, undo_from).checkpoint(eager=True)
+    kept = fact_rows.filter(F.col("date_key") < int(undo_from.strftime("%Y%m%d")))
+    _write_warehouse(left, kept, new_output_dir(spark, "rollback"))
+    return _with_fact_counts(left, kept).select("product_id", "name", "category", "base_price", "valid_from", "valid_to",
+                                                "is_current", "facts")
+
+
+def dimension_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge neighbouring versions that only missing values or spelling set apart, in fresh copies of
+    the backfilled tables; returns the merged versions with their number of facts."""
+    from fxstar.operators.history import compacted, compaction_groups
+    dim, fact_rows = _backfilled_warehouse(spark, data_dir)
+    grouped = compaction_groups(dim).checkpoint(eager=True)
+    merged = compacted(grouped).checkpoint(eager=True)
+    keys = grouped.join(merged.select(F.col("product_id").alias("_id"), F.col("group").alias("_group"), F.col("product_key").alias("_key")),
+                        F.col("product_id").eqNullSafe(F.col("_id")) & (F.col("group") == F.col("_group"))).select("product_key", "_key")
+    tied = fact_rows.join(keys, "product_key", "left").withColumn("product_key", F.coalesce("_key", "product_key"))
+    _write_warehouse(merged, tied, new_output_dir(spark, "compact"))
+    return _with_fact_counts(merged, tied).select("product_id", "name", "category", "base_price", "valid_from", "valid_to",
+                                                  "is_current", "versions", "facts")
+
+
+def retire_delisted(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Close the backfilled dimension's current versions of products the feed has stopped listing;
+    returns the versions closed."""
+    from fxstar.operators.history import retired
+    dim, staged_all, p = _backfill(spark, data_dir)
+    after = retired(backfill.scd2_backfill(dim, staged_all, p.run_ts), clean_feed(spark, data_dir), p.run_ts, days).checkpoint(eager=True)
+    after.select(*DIM_COLUMNS).write.parquet(new_output_dir(spark, "retired"))
+    return after.filter("closed").select("product_id", "name", "category", "base_price", "valid_from", "valid_to")
 
 
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
