@@ -11,7 +11,10 @@ about two in 100,000 at 0.8.
 Pairs are never all listed. Documents with equal sets count as one. Each is first compared
 with the earliest document it shares a key with. Those that remain apart from others under
 the same key are compared with these only if they share a rare shingle, or if the overlap
-can be large enough without any. Links are confirmed on full sets.
+can be large enough without any, and if their sketches are near enough. A sketch has ``SKETCH``
+bits, and each shingle turns one of them over. So two sketches never differ in more bits than the sets
+do in shingles, and pairs beyond the distance that the overlap allows go without a look at
+their texts. That matters where many texts fill in one template. Links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ CHUNKS, CHUNK = 8, 5
 MAX_DISTANCE = 2 * CHUNKS - 1
 #: A shingle is rare if at most so many of the sets still to be compared have it.
 RARE = 32
+#: Bits of a sketch, a multiple of 64.
+SKETCH = 1024
 
 _random = np.random.default_rng(7)
 _XORS = _random.integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64)
@@ -117,6 +122,26 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
     return shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") <= RARE), "shingle")
 
 
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``set_id`` and ``sketch``: for each bit, whether an odd number of shingles falls on it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, part in slices(batches):
+            hashes, offsets = shingle_sets(part)
+            bits, words = mix(hashes + np.uint64(5)) % np.uint64(SKETCH), SKETCH // 64
+            sketch = np.zeros(len(part) * words, np.uint64)
+            at = segment_ids(np.diff(offsets)) * words + (bits >> np.uint64(6)).astype(np.int64)
+            np.bitwise_xor.at(sketch, at, np.uint64(1) << (bits & np.uint64(63)))
+            yield pa.RecordBatch.from_arrays([rows.column(0), ragged(sketch.view(np.int64), np.arange(len(part) + 1) * words, pa.int64())],
+                                             ["set_id", "sketch"])
+    return map_arrow(texts.select("set_id", "text"), run, "set_id long, sketch array<long>")
+
+
+def _near(percent: int) -> Column:
+    """Whether the sketches of sets a and b are as near as sets with that overlap must be."""
+    apart = sum(F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH // 64))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+
+
 def _room(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (size_a + size_b - shared)
 
@@ -153,16 +178,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     split = placed.groupBy("lookup").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = pin(placed.join(split.select("lookup"), "lookup"))
     members = apart.groupBy("set_id").agg(F.first("root").alias("root"), F.first("n").alias("n"))
+    sketches = pin(_sketches(texts.join(members, "set_id")))
     rare = pin(_rare_shingles(texts.join(members, "set_id")).join(members, "set_id"))
     shared = F.col("n") - F.coalesce("rare", F.lit(0))
     common = (apart.join(rare.groupBy("set_id").agg(F.count("*").alias("rare")), "set_id", "left")
-              .select("lookup", "set_id", "root", "n", shared.alias("shared")))
+              .select("lookup", "set_id", "root", "n", shared.alias("shared")).join(sketches, "set_id"))
+    rare = rare.join(sketches, "set_id")
     different = (F.col("a.root") != F.col("b.root")) & (F.col("a.set_id") < F.col("b.set_id"))
     pair = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
     rest = (common.alias("a").join(common.alias("b"), (F.col("a.lookup") == F.col("b.lookup")) & different
-                                   & _room(F.least("a.shared", "b.shared"), F.col("a.n"), F.col("b.n"), percent)).select(*pair)
+                                   & _room(F.least("a.shared", "b.shared"), F.col("a.n"), F.col("b.n"), percent) & _near(percent)).select(*pair)
             .unionByName(rare.alias("a").join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & different
-                                              & _room(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent)).select(*pair)).distinct())
+                                              & _room(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent) & _near(percent)).select(*pair)).distinct())
     more = pin(_confirm(rest, texts, percent))
     if not more.isEmpty():
         roots = components(links.unionByName(more))
