@@ -62,7 +62,10 @@ class SeverityModel:
 def fit(of: np.ndarray, feature: np.ndarray, hits: np.ndarray, grades: np.ndarray,
         penalty: float = 0.03, rounds: int = 150, least_texts: int = 5) -> SeverityModel:
     """Fit by proximal gradient steps with a step size per weight. The penalty falls with the
-    root of the number of texts, as do chance differences between words."""
+    root of the number of texts, as do chance differences between words. Without any texts, the
+    model finds nothing toxic."""
+    if not len(grades):
+        return SeverityModel(np.zeros(1 << FEATURE_BITS), np.full(1, np.inf))
     common = np.bincount(feature, minlength=1 << FEATURE_BITS)[feature] >= least_texts
     of, value = of[common], np.log1p(hits[common])
     used, feature = np.unique(feature[common], return_inverse=True)
