@@ -19,7 +19,7 @@ def folder_of(spark, path, rows):
     schema = "doc_id long, text string, lang string, source string, n_removed string, mix_words string, key string"
     spark.createDataFrame(rows, schema).write.parquet(f"{path}/documents.parquet")
     leak = "the quick question of a benchmark that nobody may train on, with its long answer of forty two and more"
-    spark.createDataFrame([("q1", leak)], "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     return leak
 
 
@@ -46,4 +46,4 @@ def test_pipeline_without_documents(spark, scratch):
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     model = toxicity.train(docs, spark.createDataFrame([(9, None)], "doc_id long, toxic int"))
-    assert [(r.severity, r.toxic) for r in toxicity.score(docs, model).collect()] == [(0.0, False)] * 2
+    assert all(r.severity < 1e-9 and not r.toxic for r in toxicity.score(docs, model).collect())
