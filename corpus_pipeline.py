@@ -22,10 +22,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document holds, and documents left without a word."""
-    left = lines.remove_repeats(docs)
-    changed = F.col("n_removed") > 0
+    left = lines.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("_doc")))
+    changed, old = F.col("n_removed") > 0, F.col("_doc")
+    new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(old["n_chars"]) if "n_chars" in docs.columns else None}
     return (left.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).drop("n_removed"))
+            .select(*(new.get(c, old[c]).alias(c) for c in docs.columns)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +44,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the words taken of each (``mix_words``, repeats counted)
-    and its place in the order of the mix (``mix_finish``)."""
+    and its place in the order of the mix (``mix_finish``). These replace columns of the same names."""
     mixed = mixing.mix(docs.select("source", "text", F.xxhash64("doc_id", "text").alias("key")), ["key"])
     taken = mixed.where("taken > 0").groupBy("key").agg(F.max("taken").alias("mix_words"), F.min("finish").alias("mix_finish"))
     rows = docs.select(F.struct("*").alias("_doc"), F.xxhash64("doc_id", "text").alias("key"))
-    return rows.join(taken, "key").select("_doc.*", "mix_words", "mix_finish")
+    own = [F.col("_doc")[c].alias(c) for c in docs.columns if c not in ("mix_words", "mix_finish")]
+    return rows.join(taken, "key").select(*own, "mix_words", "mix_finish")
 
 
 STAGES = [("quality", drop_low_quality), ("repeated lines", drop_repeated_lines), ("near duplicates", drop_near_duplicates),
