@@ -9,9 +9,12 @@ within that distance. Fewer than one pair in a million is missed at an overlap o
 about two in 100,000 at 0.8.
 
 Pairs are never all listed. Documents with equal sets count as one. Each is first compared
-with the earliest document it shares a key with. Those that remain apart from others under
-the same key are compared with these only if they share a rare shingle, or if the overlap
-can be large enough without any, and if their sketches are near enough. A sketch has ``SKETCH``
+with the earliest document it shares a key with. Then follow up to ``ROUNDS`` rounds in which
+every key names another of its documents, and all others under it that are still apart from that one
+are held against it; of all such pairs that lead from one component to another, the nearest
+is confirmed. So large groups of copies grow together before any pairs are listed. Those that remain
+apart from others under the same key are compared with these only if they share a rare shingle, or if
+the overlap can be large enough without any, and if their sketches are near enough. A sketch has ``SKETCH``
 bits, and each shingle turns one of them over. So two sketches never differ in more bits than the sets
 do in shingles, and pairs beyond the distance that the overlap allows go without a look at
 their texts. That matters where many texts fill in one template. Links are confirmed on full sets.
@@ -35,6 +38,8 @@ CHUNKS, CHUNK = 8, 5
 MAX_DISTANCE = 2 * CHUNKS - 1
 #: A shingle is rare if at most so many of the sets still to be compared have it.
 RARE = 32
+#: Most rounds in which components are joined through one document of each key.
+ROUNDS = 4
 #: Bits of a sketch, a multiple of 64.
 SKETCH = 1024
 
@@ -136,10 +141,34 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return map_arrow(texts.select("set_id", "text"), run, "set_id long, sketch array<long>")
 
 
+def _distance() -> Column:
+    """In how many bits the sketches of sets a and b differ."""
+    return sum(F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH // 64))
+
+
 def _near(percent: int) -> Column:
     """Whether the sketches of sets a and b are as near as sets with that overlap must be."""
-    apart = sum(F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH // 64))
-    return (100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+    return (100 + percent) * _distance() <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+
+
+def _apart(keys: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``keys`` under whose key more than one component meets, with the ``root`` of each set's."""
+    placed = (keys.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .select("lookup", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
+    split = placed.groupBy("lookup").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return placed.join(split.select("lookup"), "lookup")
+
+
+def _bridges(apart: DataFrame, sketches: DataFrame, percent: int, number: int) -> DataFrame:
+    """For every two components that meet in a set and the one that its key names in this round,
+    the pair (a, b) with the nearest sketches, if these are near enough."""
+    named = apart.groupBy("lookup").agg(F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", "lookup", F.lit(number))).alias("named"))
+    met = (apart.join(named, "lookup").where("root != named.root")
+           .select("set_id", "root", F.col("named.set_id").alias("other"), F.col("named.root").alias("other_root")).distinct())
+    return (met.join(sketches.alias("a"), F.col("a.set_id") == met["set_id"]).join(sketches.alias("b"), F.col("b.set_id") == F.col("other"))
+            .where(_near(percent)).groupBy(F.least("root", "other_root"), F.greatest("root", "other_root"))
+            .agg(F.min(F.struct(_distance().alias("distance"), met["set_id"].alias("a"), F.col("other").alias("b"))).alias("pair"))
+            .select("pair.a", "pair.b"))
 
 
 def _room(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -173,12 +202,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = pin(_confirm(stars.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), texts, percent))
 
     roots = components(links)
-    placed = (keys.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("lookup", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
-    split = placed.groupBy("lookup").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = pin(placed.join(split.select("lookup"), "lookup"))
+    apart = pin(_apart(keys, roots))
+    sizes = apart.groupBy("set_id").agg(F.first("n").alias("n"))
+    sketches = pin(_sketches(texts.join(sizes, "set_id")).join(sizes, "set_id"))
+    for number in range(ROUNDS):
+        bridges = pin(_confirm(_bridges(apart, sketches, percent, number), texts, percent))
+        if bridges.isEmpty():
+            break
+        links = links.unionByName(bridges)
+        roots = components(links)
+        apart = pin(_apart(apart.drop("root"), roots))
     members = apart.groupBy("set_id").agg(F.first("root").alias("root"), F.first("n").alias("n"))
-    sketches = pin(_sketches(texts.join(members, "set_id")))
+    sketches = sketches.drop("n")
     rare = pin(_rare_shingles(texts.join(members, "set_id")).join(members, "set_id"))
     shared = F.col("n") - F.coalesce("rare", F.lit(0))
     common = (apart.join(rare.groupBy("set_id").agg(F.count("*").alias("rare")), "set_id", "left")
