@@ -237,7 +237,9 @@ def repeated_spans(docs: DataFrame, rule: Passages, same_windows: Callable, by_r
         some = _seeds(docs.sample(0.02, seed=5), rule).agg(F.percentile_approx("lead", [i / parts for i in range(1, parts)] or [0.5], 1000))
         splitters = np.unique(np.array(some.first()[0] or [], np.int64))
     pieces = _pieces(docs.join(marks, "key"), rule, splitters)
-    found = map_arrow(pieces.repartition(parts, "part").drop("part").sortWithinPartitions("lead", "doc", "key", "start")
+    # Hashed, the numbers of ranges would put several into one partition and none into others.
+    dealt = pieces.repartitionById(parts, F.col("part").cast("int")) if by_range else pieces.repartition(parts, "part")
+    found = map_arrow(dealt.drop("part").sortWithinPartitions("lead", "doc", "key", "start")
                       .select("key", "doc", "start", "lead", "piece", "more"), _compare(rule, same_windows), "key long, from long, to long")
     everything = copies.select("key", F.lit(0).cast("long").alias("from"), F.lit(2**62).alias("to"))
     spans = found.unionByName(everything).groupBy("key").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
