@@ -35,9 +35,9 @@ def test_nan_counts_as_null_before_dedup(spark):
 
 
 def test_local_price_and_currency_label(spark):
-    df = spark.createDataFrame([(100, 1000)], "price_usd bigint, fx_rate bigint")
+    df = spark.createDataFrame([(7, 812.337)], "price_usd bigint, fx_rate double")
     row = pricing.with_local_price(df).first()
-    assert row.price_local == 100000.0 and row.local_currency == "ARS"
+    assert row.price_local == 5686.36 and row.local_currency == "ARS"
 
 
 def test_local_price_needs_both_columns(spark):
@@ -79,6 +79,14 @@ def test_fallback_rate_only_when_currency_absent_and_only_today(spark):
     assert {r.processed_at for r in rows} == {RUN_TS.replace(microsecond=0)}
 
 
+def test_products_without_a_date_take_that_of_the_run(spark):
+    products = _products(spark, [RUN_DATE - dt.timedelta(days=9)]).drop("date")
+    fx = _fx(spark, [(RUN_DATE, "ARS", 900.0), (RUN_DATE - dt.timedelta(days=9), "ARS", 800.0)])
+    extras = spark.createDataFrame([], EXTRAS)
+    rows = pricing.consolidate(products, fx, extras, "ARS", RUN_DATE, RUN_TS).collect()
+    assert [(r.date, r.fx_rate, r.price_local) for r in rows] == [(RUN_DATE, 900.0, 1800.0)]
+
+
 def test_two_bases_double_rows_and_case_matters(spark):
     products = _products(spark, [RUN_DATE])
     fx = _fx(spark, [(RUN_DATE, "ARS", 1000.0), (RUN_DATE, "ARS", 1001.0), (RUN_DATE, "ars ", 5.0)])
@@ -217,7 +225,8 @@ def test_extract_all_fails_when_a_source_is_empty(spark, scratch):
 
 
 def test_warehouse_tables_carry_defaults(spark, scratch):
-    cols = ddl.warehouse_tables(spark, scratch, RUN_TS, database="fxstar_test").collect()
+    ddl.create_tables(spark, scratch, RUN_TS, database="fxstar_test")
+    cols = ddl.table_contents(spark, RUN_TS, database="fxstar_test").collect()
     assert {r.table_name for r in cols} == set(ddl.TABLES)
     spark.sql("INSERT INTO fxstar_test.dim_product (product_key, product_id, valid_from) "
               "VALUES (1, 'P', DATE'2024-01-01')")
