@@ -13,8 +13,10 @@ with the earliest document it shares a key with. Then follow up to ``ROUNDS`` ro
 every key names another of its documents, and all others under it that are still apart from that one
 are held against it; of all such pairs that lead from one component to another, the nearest
 is confirmed. So large groups of copies grow together before any pairs are listed. Those that remain
-apart from others under the same key are compared with these only if they share a rare shingle, or if
-the overlap can be large enough without any, and if their sketches are near enough. A sketch has ``SKETCH``
+apart from others under the same key are compared with these only if they share one of their rarest shingles, or
+if the overlap can be large enough without a rare one, and if their sketches are near enough. With all shingles
+in order of frequency, sets that overlap enough share one among the first of each: as many as a set can lack
+in the other, and one more. A sketch has ``SKETCH``
 bits, and each shingle turns one of them over. So two sketches never differ in more bits than the sets
 do in shingles, and pairs beyond the distance that the overlap allows go without a look at
 their texts. That matters where many texts fill in one template. Links are confirmed on full sets.
@@ -66,14 +68,19 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.searchsorted(of[first], np.arange(len(texts) + 1))
 
 
-def lookup_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The keys of each non-empty set: one per chunk and place left out."""
+def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The places of the signatures of all sets, none of them empty: one row per place."""
     places = np.empty((CHUNKS * CHUNK, len(starts)), np.uint64)
     for i, (xor, factor) in enumerate(zip(_XORS, _FACTORS)):
         places[i] = mix(np.minimum.reduceat((hashes ^ xor) * factor, starts)) & np.uint64(0xFFFF)
+    return places
+
+
+def lookup_keys(places: np.ndarray) -> np.ndarray:
+    """The keys of each signature: one per chunk and place left out."""
     keys = np.empty_like(places)
     for i in range(len(places)):
-        key = np.full(len(starts), i + 1, np.uint64)
+        key = np.full(places.shape[1], i + 1, np.uint64)
         for j in range(i // CHUNK * CHUNK, i // CHUNK * CHUNK + CHUNK):
             if j != i:
                 key = mix(key ^ (places[j] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
@@ -88,7 +95,7 @@ def _describe(docs: DataFrame) -> DataFrame:
             hashes, offsets = shingle_sets(texts)
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
-            keys = lookup_keys(hashes, offsets[:-1][full]) if len(full) else np.zeros((0, 1), np.uint64)
+            keys = lookup_keys(signatures(hashes, offsets[:-1][full])) if len(full) else np.zeros((0, 1), np.uint64)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(11)))])
             ids = mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes.astype(np.uint64))
             starts = np.concatenate([[0], np.cumsum(sizes > 0)]) * CHUNKS * CHUNK
@@ -116,19 +123,26 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b"), run, "a long, b long")
 
 
-def _rare_shingles(texts: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingle`` for the shingles that at most ``RARE`` of these sets have."""
+def _rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """For each of these sets (``set_id``, ``root``, ``n``, ``text``) with any, ``rare``, the number of its shingles that at most
+    ``RARE`` of the sets have, and ``first``, those of them that a set with enough overlap can have as the rarest in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in slices(batches):
             hashes, offsets = shingle_sets(part)
             yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(segment_ids(np.diff(offsets)))),
                                               pa.array(hashes.view(np.int64))], ["set_id", "shingle"])
     shingles = map_arrow(texts.select("set_id", "text"), run, "set_id long, shingle long")
-    return shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") <= RARE), "shingle")
+    rare = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") <= RARE), "shingle")
+    lacking = F.floor(F.col("n") * (100 - percent) / 100).cast("int")
+    return (rare.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("rarest"))
+            .join(texts.select("set_id", "root", "n"), "set_id")
+            .select("set_id", "root", "n", F.size("rarest").alias("rare"),
+                    F.filter(F.slice("rarest", F.lit(1), lacking + 1), lambda s: s["sets"] > 1)["shingle"].alias("first")))
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
-    """``set_id`` and ``sketch``: for each bit, whether an odd number of shingles falls on it."""
+    """``set_id``, ``sketch``, which tells for each bit whether an odd number of shingles falls on it, and
+    ``tag``, one bit of each place of the signature: few differ if the sets overlap much."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in slices(batches):
             hashes, offsets = shingle_sets(part)
@@ -136,9 +150,12 @@ def _sketches(texts: DataFrame) -> DataFrame:
             sketch = np.zeros(len(part) * words, np.uint64)
             at = segment_ids(np.diff(offsets)) * words + (bits >> np.uint64(6)).astype(np.int64)
             np.bitwise_xor.at(sketch, at, np.uint64(1) << (bits & np.uint64(63)))
-            yield pa.RecordBatch.from_arrays([rows.column(0), ragged(sketch.view(np.int64), np.arange(len(part) + 1) * words, pa.int64())],
-                                             ["set_id", "sketch"])
-    return map_arrow(texts.select("set_id", "text"), run, "set_id long, sketch array<long>")
+            tags = np.zeros(len(part), np.uint64)
+            for i, place in enumerate(signatures(hashes, offsets[:-1]) if len(part) else []):
+                tags |= (place & np.uint64(1)) << np.uint64(i)
+            yield pa.RecordBatch.from_arrays([rows.column(0), ragged(sketch.view(np.int64), np.arange(len(part) + 1) * words, pa.int64()),
+                                              pa.array(tags.view(np.int64))], ["set_id", "sketch", "tag"])
+    return map_arrow(texts.select("set_id", "text"), run, "set_id long, sketch array<long>, tag long")
 
 
 def _distance() -> Column:
@@ -154,21 +171,21 @@ def _near(percent: int) -> Column:
 def _apart(keys: DataFrame, roots: DataFrame) -> DataFrame:
     """The rows of ``keys`` under whose key more than one component meets, with the ``root`` of each set's."""
     placed = (keys.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("lookup", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
+              .withColumn("root", F.coalesce("root", "set_id")))
     split = placed.groupBy("lookup").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return placed.join(split.select("lookup"), "lookup")
 
 
 def _bridges(apart: DataFrame, sketches: DataFrame, percent: int, number: int) -> DataFrame:
     """For every two components that meet in a set and the one that its key names in this round,
-    the pair (a, b) with the nearest sketches, if these are near enough."""
-    named = apart.groupBy("lookup").agg(F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", "lookup", F.lit(number))).alias("named"))
+    the pair (a, b) with the nearest tags, if their sketches are near enough."""
+    named = apart.groupBy("lookup").agg(F.min_by(F.struct("set_id", "root", "tag"), F.xxhash64("set_id", "lookup", F.lit(number))).alias("named"))
+    distance = F.bit_count(F.col("tag").bitwiseXOR(F.col("named.tag")))
     met = (apart.join(named, "lookup").where("root != named.root")
-           .select("set_id", "root", F.col("named.set_id").alias("other"), F.col("named.root").alias("other_root")).distinct())
-    return (met.join(sketches.alias("a"), F.col("a.set_id") == met["set_id"]).join(sketches.alias("b"), F.col("b.set_id") == F.col("other"))
-            .where(_near(percent)).groupBy(F.least("root", "other_root"), F.greatest("root", "other_root"))
-            .agg(F.min(F.struct(_distance().alias("distance"), met["set_id"].alias("a"), F.col("other").alias("b"))).alias("pair"))
-            .select("pair.a", "pair.b"))
+           .groupBy(F.least("root", "named.root"), F.greatest("root", "named.root"))
+           .agg(F.min(F.struct(distance.alias("distance"), F.col("set_id").alias("a"), F.col("named.set_id").alias("b"))).alias("pair")))
+    return (met.join(sketches.alias("a"), F.col("a.set_id") == F.col("pair.a")).join(sketches.alias("b"), F.col("b.set_id") == F.col("pair.b"))
+            .where(_near(percent)).select("pair.a", "pair.b"))
 
 
 def _room(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -202,9 +219,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = pin(_confirm(stars.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), texts, percent))
 
     roots = components(links)
-    apart = pin(_apart(keys, roots))
+    apart = pin(_apart(keys.select("lookup", "set_id", "n"), roots))
     sizes = apart.groupBy("set_id").agg(F.first("n").alias("n"))
     sketches = pin(_sketches(texts.join(sizes, "set_id")).join(sizes, "set_id"))
+    apart = apart.join(sketches.select("set_id", "tag"), "set_id")
     for number in range(ROUNDS):
         bridges = pin(_confirm(_bridges(apart, sketches, percent, number), texts, percent))
         if bridges.isEmpty():
@@ -213,12 +231,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         roots = components(links)
         apart = pin(_apart(apart.drop("root"), roots))
     members = apart.groupBy("set_id").agg(F.first("root").alias("root"), F.first("n").alias("n"))
-    sketches = sketches.drop("n")
-    rare = pin(_rare_shingles(texts.join(members, "set_id")).join(members, "set_id"))
+    sketches = sketches.select("set_id", "sketch")
+    rare = pin(_rare_shingles(texts.join(members, "set_id"), percent))
     shared = F.col("n") - F.coalesce("rare", F.lit(0))
-    common = (apart.join(rare.groupBy("set_id").agg(F.count("*").alias("rare")), "set_id", "left")
+    common = (apart.join(rare.select("set_id", "rare"), "set_id", "left")
               .select("lookup", "set_id", "root", "n", shared.alias("shared")).join(sketches, "set_id"))
-    rare = rare.join(sketches, "set_id")
+    rare = rare.select("set_id", "root", "n", F.explode("first").alias("shingle")).join(sketches, "set_id")
     different = (F.col("a.root") != F.col("b.root")) & (F.col("a.set_id") < F.col("b.set_id"))
     pair = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
     rest = (common.alias("a").join(common.alias("b"), (F.col("a.lookup") == F.col("b.lookup")) & different
