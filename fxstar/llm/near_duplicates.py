@@ -42,6 +42,8 @@ MAX_DISTANCE = 2 * CHUNKS - 1
 RARE = 32
 #: Most rounds in which components are joined through one document of each key.
 ROUNDS = 4
+#: A round that links fewer than one in so many of the sets still apart is the last.
+WORTH = 100
 #: Bits of a sketch, a multiple of 64.
 SKETCH = 1024
 
@@ -223,11 +225,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sizes = apart.groupBy("set_id").agg(F.first("n").alias("n"))
     sketches = pin(_sketches(texts.join(sizes, "set_id")).join(sizes, "set_id"))
     apart = apart.join(sketches.select("set_id", "tag"), "set_id")
+    n_apart = sketches.count()
     for number in range(ROUNDS):
         bridges = pin(_confirm(_bridges(apart, sketches, percent, number), texts, percent))
-        if bridges.isEmpty():
+        links, linked = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(bridges), bridges.count()
+        if WORTH * linked < n_apart:
             break
-        links = links.unionByName(bridges)
         roots = components(links)
         apart = pin(_apart(apart.drop("root"), roots))
     members = apart.groupBy("set_id").agg(F.first("root").alias("root"), F.first("n").alias("n"))
@@ -244,7 +247,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .unionByName(rare.alias("a").join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & different
                                               & _room(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent) & _near(percent)).select(*pair)).distinct())
     more = pin(_confirm(rest, texts, percent))
-    if not more.isEmpty():
+    if linked or not more.isEmpty():
         roots = components(links.unionByName(more))
 
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
