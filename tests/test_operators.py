@@ -278,3 +278,21 @@ def test_monthly_candles_and_price_moves(spark):
     daily = spark.createDataFrame([("P", day(2024, 1, d), Decimal(p)) for d, p in prices], "product_id string, date date, price_usd decimal(18,4)")
     moved = reports.price_moves(daily).first()
     assert (moved.date, moved.previous_date, moved.price_move) == (day(2024, 1, 3), day(2024, 1, 1), Decimal(3))
+
+
+def test_cleaning_by_columns_equals_plain_cleaning(spark):
+    # Rows made up for the test: missing ids beside the text that stands for them.
+    rows = [(None, 1.0), ("N/A", 1.0), ("N/A", 1.0), (None, 1.0), (None, None), (None, None), ("A", float("nan")), ("A", None)]
+    df = spark.createDataFrame(rows, "product_id string, price_usd double")
+    plain = sorted(cleaning.clean(df).collect())
+    assert sorted(cleaning.clean(df, by=("product_id",)).collect()) == plain == [("A", 0.0), ("N/A", 1.0), ("N/A", 1.0)]
+
+
+def test_daily_representatives_shuffle_the_price_feed_once(spark, sf001):
+    from fxstar.operators import backfill
+    from fxstar.sources.feeds import read_feeds
+    feeds = read_feeds(spark, sf001)
+    staged = backfill.staged_history(feeds.products, feeds.fx, feeds.extras.limit(0), run_ts="2024-01-02")
+    plan = backfill.daily_representatives(staged)._jdf.queryExecution().executedPlan().toString()
+    scans_price_feed = plan[:plan.index("price_quotes.parquet")]
+    assert scans_price_feed.count("Exchange hashpartitioning") == 1
