@@ -98,7 +98,7 @@ def consolidate(products: DataFrame, fx: DataFrame, extras: DataFrame,
     """
     run_ts = as_datetime(run_ts) if run_ts is not None else dt.datetime.now()
     run_date = run_date if run_date is not None else run_ts.date()
-    p = clean(products)
+    p = clean(products, by=tuple(c for c in ("product_id", "date") if c in products.columns))
     if "date" not in p.columns:
         p = p.withColumn("date", date_lit(run_date))
     own = None if lookups_clean else cleaned_local_rates(fx, currency)
@@ -106,7 +106,7 @@ def consolidate(products: DataFrame, fx: DataFrame, extras: DataFrame,
     e = extras_for_join(extras if lookups_clean else clean(extras), p.columns)
     if extras_on_date:
         e = e.filter(F.col("date_extra").isNotNull())
-    joined = p.join(rates, on="date", how="left")
+    joined = p.join(F.broadcast(rates), on="date", how="left")
     if extras_on_date:
         cond = [joined["product_id"] == e["product_id"], joined["date"] == e["date_extra"]]
         joined = joined.join(e, on=cond, how="left").drop(e["product_id"])

@@ -296,3 +296,11 @@ def test_daily_representatives_shuffle_the_price_feed_once(spark, sf001):
     plan = backfill.daily_representatives(staged)._jdf.queryExecution().executedPlan().toString()
     scans_price_feed = plan[:plan.index("price_quotes.parquet")]
     assert scans_price_feed.count("Exchange hashpartitioning") == 1
+
+
+def test_monthly_candles_shuffle_the_price_feed_no_more_than_twice(spark, sf001):
+    from fxstar.sources.feeds import read_feeds
+    feeds = read_feeds(spark, sf001)
+    rows = pricing.consolidate(feeds.products, feeds.fx, feeds.extras.limit(0), run_date=dt.date(2024, 1, 1), run_ts=dt.datetime(2024, 1, 2))
+    plan = reports.monthly_candles(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan[:plan.index("price_quotes.parquet")].count("Exchange hashpartitioning") == 2
