@@ -24,6 +24,17 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows of a few numbers each that are worth a task of their own, and the fewest partitions of a table.
+TASK_ROWS, LEAST_PARTITIONS = 50_000, 8
+
+
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, which has about so many narrow rows, in as many partitions as these are worth. Steps that
+    shuffle a small table again and again would else spend their time, and a file or more of
+    disk each, on tasks with next to nothing to do."""
+    return df.coalesce(max(LEAST_PARTITIONS, -(-rows // TASK_ROWS)))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with ``key``, which stands for both in joins. Rows that
     repeat both share a key, and null ids are keys like any other."""

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxstar.llm.components import components
-from fxstar.llm.frames import keyed, map_arrow, pin
+from fxstar.llm.frames import keyed, map_arrow, pin, sized
 from fxstar.llm.text import Texts, mix, ragged, segment_ids, slices, span_hashes, window_hashes
 
 SHINGLE = 5
@@ -224,29 +224,30 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     apart = pin(_apart(keys.select("lookup", "set_id", "n"), roots))
     sizes = apart.groupBy("set_id").agg(F.first("n").alias("n"))
     sketches = pin(_sketches(texts.join(sizes, "set_id")).join(sizes, "set_id"))
-    apart = apart.join(sketches.select("set_id", "tag"), "set_id")
     n_apart = sketches.count()
+    few = lambda df: sized(df, n_apart * CHUNKS * CHUNK)
+    apart = few(apart.join(sketches.select("set_id", "tag"), "set_id"))
     for number in range(ROUNDS):
-        bridges = pin(_confirm(_bridges(apart, sketches, percent, number), texts, percent))
+        bridges = pin(_confirm(few(_bridges(apart, sketches, percent, number)), texts, percent))
         links, linked = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(bridges), bridges.count()
         if WORTH * linked < n_apart:
             break
         roots = components(links)
-        apart = pin(_apart(apart.drop("root"), roots))
+        apart = pin(few(_apart(apart.drop("root"), roots)))
     members = apart.groupBy("set_id").agg(F.first("root").alias("root"), F.first("n").alias("n"))
     sketches = sketches.select("set_id", "sketch")
     rare = pin(_rare_shingles(texts.join(members, "set_id"), percent))
     shared = F.col("n") - F.coalesce("rare", F.lit(0))
-    common = (apart.join(rare.select("set_id", "rare"), "set_id", "left")
-              .select("lookup", "set_id", "root", "n", shared.alias("shared")).join(sketches, "set_id"))
-    rare = rare.select("set_id", "root", "n", F.explode("first").alias("shingle")).join(sketches, "set_id")
+    common = few(apart.join(rare.select("set_id", "rare"), "set_id", "left")
+                 .select("lookup", "set_id", "root", "n", shared.alias("shared")).join(sketches, "set_id"))
+    rare = few(rare.select("set_id", "root", "n", F.explode("first").alias("shingle")).join(sketches, "set_id"))
     different = (F.col("a.root") != F.col("b.root")) & (F.col("a.set_id") < F.col("b.set_id"))
     pair = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
     rest = (common.alias("a").join(common.alias("b"), (F.col("a.lookup") == F.col("b.lookup")) & different
                                    & _room(F.least("a.shared", "b.shared"), F.col("a.n"), F.col("b.n"), percent) & _near(percent)).select(*pair)
             .unionByName(rare.alias("a").join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & different
                                               & _room(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent) & _near(percent)).select(*pair)).distinct())
-    more = pin(_confirm(rest, texts, percent))
+    more = pin(_confirm(few(rest), texts, percent))
     if linked or not more.isEmpty():
         roots = components(links.unionByName(more))
 
