@@ -1,6 +1,7 @@
 """Streams over landed files split by landing time, with a restart in the middle,
 against the batch jobs over the whole table."""
 
+import datetime as dt
 import os
 import shutil
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from fxstar import schemas
 from fxstar.operators import backfill, facts, pricing
 from fxstar.plans.params import default_params
 from fxstar.sources import payloads
@@ -142,3 +144,18 @@ def test_batch_that_breaks_a_rule_publishes_nothing(spark, sf001, scratch, monke
     assert rows_of(before.final_dimension()) == dim and rows_of(before.final_facts()) == facts_before
     monkeypatch.undo()
     assert load().final_facts().count() > before.facts0.limit(0).count()
+
+
+def test_unique_rows_are_consolidated_without_another_shuffle(spark):
+    """Rows already known to be unique are only filled; those that filling makes equal all stay."""
+    day = dt.date(2024, 1, 2)
+    rows = [("A", "a", None, 1.0, day, None), ("A", "a", "N/A", 1.0, day, None), (None, "x", None, None, day, None)]
+    products = spark.createDataFrame(rows, schemas.PRICE_QUOTES)
+    fx = spark.createDataFrame([(day, "USD", "ARS", 800.0, None)], schemas.FX_QUOTES)
+    extras = spark.createDataFrame([], schemas.PRODUCT_EXTRAS)
+    run = lambda **known: pricing.consolidate(products, fx, extras, "ARS", day, dt.datetime(2024, 1, 3), **known)
+    known = run(products_unique=True)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan(run()) and "REPARTITION_BY_COL" not in plan(known)
+    assert sorted(map(repr, known.collect())) == sorted(map(repr, run().collect()))
+    assert known.count() == 3
