@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstar.functions.dates import date_from_key, date_key, ts_ntz
@@ -52,6 +52,25 @@ def version_lookup(staged: DataFrame, versions: DataFrame) -> DataFrame:
         "product_id", F.explode(F.when(low <= high, F.sequence(low, high))).alias("date"), "product_key")
 
 
+def priced_days(days: DataFrame, versions: DataFrame) -> DataFrame:
+    """(product_id, date, price_usd, fact_category) for the ``days`` of a product on which a version is
+    valid: the category is that of the version, of several the one that opened last.
+
+    ``days`` has one row per product and date. Versions travel to their product's days as one row each
+    and are laid out day by day there, so that one shuffle by product serves all steps, and those
+    that go on by product."""
+    first, last = (f(F.when(F.col("_price").isNotNull(), F.col("date"))).over(Window.partitionBy("product_id")) for f in (F.min, F.max))
+    rows = days.select("product_id", "date", F.struct("price_usd").alias("_price")).unionByName(
+        versions.select("product_id", F.struct("valid_from", "product_key", "category", "valid_to").alias("_version")),
+        allowMissingColumns=True).repartition("product_id").withColumns({"_first": first, "_last": last})
+    low, high = F.greatest("_version.valid_from", "_first"), F.least("_version.valid_to", "_last")
+    valid = F.when(F.col("_first").isNotNull() & (low <= high), F.sequence(low, high))
+    return (rows.withColumn("date", F.explode(F.when(F.col("_version").isNull(), F.array("date")).otherwise(valid)))
+                .groupBy("product_id", "date").agg(F.max("_price").alias("_price"), F.max("_version").alias("_version"))
+                .filter(F.col("_price").isNotNull() & F.col("_version").isNotNull())
+                .select("product_id", "date", "_price.price_usd", F.col("_version.category").alias("fact_category")))
+
+
 def fact_backfill(staged_all: DataFrame, dim: DataFrame, run_ts, start_after: int,
                   keep_product_id: bool = False, days: DataFrame | None = None) -> DataFrame:
     """Facts for every staged row, each tied to the version valid on the row's own

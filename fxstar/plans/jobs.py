@@ -327,15 +327,10 @@ def monthly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's representative per date on which it has facts, with ``fact_category``: that
-    of the version the facts belong to (of several, the one that opened last)."""
+    """Each product's price per date on which it has facts, with the category of the facts' version."""
     dim, staged_all, p = _backfill(spark, data_dir)
     reps = _pinned_days(staged_all)
-    versions = backfill.backfilled_from(dim, reps, p.run_ts).checkpoint(eager=True)
-    latest = F.max_by("category", F.struct("valid_from", "product_key")).alias("fact_category")
-    dates = (facts.version_lookup(reps, versions).join(versions.select("product_key", "category", "valid_from"), "product_key")
-             .groupBy("product_id", "date").agg(latest))
-    return reps.join(dates, ["product_id", "date"])
+    return facts.priced_days(reps, backfill.backfilled_from(dim, reps, p.run_ts))
 
 
 def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +340,7 @@ def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price index per category, each product in the category it had that day."""
-    return reports.category_index(_daily_prices(spark, data_dir).drop("category").withColumnRenamed("fact_category", "category"))
+    return reports.category_index(_daily_prices(spark, data_dir).withColumnRenamed("fact_category", "category"))
 
 
 def _backfilled_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from fxstar.operators.facts import priced_days
 from fxstar.operators.history import compacted, compaction_groups, retired, rolled_back
 from fxstar.schemas import DIM_PRODUCT, PRICE_QUOTES
 
@@ -39,3 +40,13 @@ def test_only_products_without_recent_rows_retire(spark):
     ended = {r.product_id: r.valid_to for r in retired(dim, feed, NOON).filter("closed").collect()}
     assert ended == {"b": DAY(13), "c": DAY(12)}
     assert retired(dim, feed.limit(0), NOON).filter("closed").isEmpty()
+
+
+def test_days_meet_their_versions_in_one_shuffle(spark):
+    dim = [version(1, "n", "old", "1", 1, 3), version(2, "n", "new", "2", 3, 5), version(3, "n", "gone", "2", 9, 8), version(4, "n", None, "3", 10),
+           version(5, "n", "c", "1", 1, product="b")]
+    days = spark.createDataFrame([("a", DAY(n), float(n)) for n in (2, 3, 7, 9, 12)] + [("c", DAY(1), 1.0)], "product_id string, date date, price_usd double")
+    priced = priced_days(days, spark.createDataFrame(dim, DIM_PRODUCT))
+    assert sorted((r.date, r.price_usd, r.fact_category) for r in priced.collect()) == [
+        (DAY(2), 2.0, "old"), (DAY(3), 3.0, "new"), (DAY(12), 12.0, None)]
+    assert priced._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("Exchange") == 1
