@@ -3,8 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from fxstar.operators.facts import priced_days
 from fxstar.operators.history import compacted, compaction_groups, retired, rolled_back
+from fxstar.plans import jobs, warehouse
 from fxstar.schemas import DIM_PRODUCT, PRICE_QUOTES
 
 NOON = dt.datetime(2024, 1, 1, 12)
@@ -50,3 +53,16 @@ def test_days_meet_their_versions_in_one_shuffle(spark):
     assert sorted((r.date, r.price_usd, r.fact_category) for r in priced.collect()) == [
         (DAY(2), 2.0, "old"), (DAY(3), 3.0, "new"), (DAY(12), 12.0, None)]
     assert priced._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("Exchange") == 1
+
+
+def test_rollback_writes_new_facts_where_they_are(spark, sf001, monkeypatch):
+    write, seen = warehouse.append_facts, {}
+
+    def noted(rows, path, batch_id, in_date_order=False):
+        seen[batch_id] = (in_date_order, rows.count())
+        write(rows, path, batch_id, in_date_order)
+
+    monkeypatch.setattr(warehouse, "append_facts", noted)
+    facts = jobs.warehouse_rollback(spark, sf001).agg(F.sum("facts")).first()[0]
+    assert {batch: in_order for batch, (in_order, _) in seen.items()} == {"all": False, "backfill": True}
+    assert sum(n for _, n in seen.values()) >= facts > 0
