@@ -36,7 +36,9 @@ def to_decimal(c, precision: int, scale: int) -> Column:
 
 
 def decimal_overflows(c, precision: int, scale: int) -> Column:
-    """True when a non-NULL, non-NaN value does not fit ``decimal(precision, scale)``."""
+    """True when a non-NULL, non-NaN value does not fit ``decimal(precision, scale)``.
+
+    Values below half the type's range fit, so only larger ones are converted to find out."""
     c = col_(c)
-    return (c.isNotNull() & ~F.isnan(c)
+    return ((F.abs(c) >= F.lit(10.0 ** (precision - scale) / 2)) & c.isNotNull() & ~F.isnan(c)
             & c.try_cast(T.DecimalType(precision, scale)).isNull())
