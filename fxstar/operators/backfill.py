@@ -198,7 +198,10 @@ def dimension_changes(dim: DataFrame, backfilled: DataFrame, staged_all: DataFra
 
 def changes_from(dim: DataFrame, backfilled: DataFrame, reps: DataFrame) -> DataFrame:
     """As :func:`dimension_changes`, from the staged rows' :func:`daily_representatives`."""
-    closed = (backfilled.filter(~is_current()).select(*DIM_COLUMNS).exceptAll(dim.select(*DIM_COLUMNS))
+    historic = backfilled.filter(~is_current()).select(*DIM_COLUMNS)
+    opened = F.coalesce(F.col("product_key") > max_key(dim, "product_key"), F.lit(False))
+    # Versions the backfill opened are none of the given ones; only the others need comparing with these.
+    closed = (historic.filter(opened).unionByName(historic.filter(~opened).exceptAll(dim.select(*DIM_COLUMNS)))
               .withColumn("change_date", F.date_add("valid_to", 1)))
     new = reps.select(
         "product_id", F.col("date").alias("change_date"), F.col("name").alias("new_name"),

@@ -65,6 +65,15 @@ def test_changes_name_the_attributes_that_differ(spark):
                      ("D", d3): (True, True, False, "n2", "n3", "c", "c9", one, Decimal("1.0100"))}
 
 
+def test_only_given_versions_are_compared_with_the_dimension(spark):
+    dim = base_dim(spark)
+    reps = backfill.daily_representatives(staged(spark, FIXTURE_STAGE))
+    after = backfill.backfilled_from(dim, reps, TS).checkpoint()
+    plan = backfill.changes_from(dim, after, reps)._jdf.queryExecution().optimizedPlan().toString()
+    compared = plan[plan.index("vcol"):]
+    assert "> 7" in compared  # the largest given key
+
+
 def test_changed_rows_of_tables_name_a_change(spark, odd):
     changes = jobs.dimension_changes(spark, odd).cache()
     assert changes.count() == changes.select("product_id", "change_date").distinct().count() > 0
