@@ -8,7 +8,6 @@ Nothing is truncated and nothing fails half-way through a write.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,31 +58,24 @@ RAW_COLUMNS = {
 _VIOLATION_TYPE = "array<struct<rule:string,length:int>>"
 
 
-def _checks(df: DataFrame, rules: StagingRules) -> list[tuple[str, Column, Column]]:
-    """Name, condition of a violation and text length (NULL for numbers) of each rule for ``df``."""
-    no_length = F.lit(None).cast("int")
-    # No text has more characters than bytes, and those need not be counted.
-    return [(f"{c}_length", (F.octet_length(c) > limit) & (F.length(c) > limit), F.length(c).cast("int"))
-            for c, limit in rules.lengths.items() if c in df.columns] + [
-           (f"{c}_overflow", decimal_overflows(c, p, s), no_length)
-            for c, (p, s) in rules.decimals.items() if c in df.columns]
-
-
 def violations_column(df: DataFrame, rules: StagingRules) -> Column:
     """Array of (rule, length) for every rule a row breaks; empty when it fits."""
-    checks = [F.when(broken, F.struct(F.lit(rule).alias("rule"), n.alias("length")))
-              for rule, broken, n in _checks(df, rules)]
+    checks = []
+    for c, limit in rules.lengths.items():
+        if c in df.columns:
+            n = F.length(F.col(c))
+            checks.append(F.when(n > limit, F.struct(F.lit(f"{c}_length").alias("rule"),
+                                                     n.cast("int").alias("length"))))
+    for c, (p, s) in rules.decimals.items():
+        if c in df.columns:
+            checks.append(F.when(decimal_overflows(c, p, s),
+                                 F.struct(F.lit(f"{c}_overflow").alias("rule"),
+                                          F.lit(None).cast("int").alias("length"))))
     if not checks:
         return F.array().cast(_VIOLATION_TYPE)
     return F.filter(F.array(*checks), lambda x: x.isNotNull()).cast(_VIOLATION_TYPE)
 
 
-def fitting(df: DataFrame, rules: StagingRules) -> DataFrame:
-    """Rows that break no rule. Same as those with no violations, without listing these for each row."""
-    broken = reduce(lambda a, b: a | b, [broken for _, broken, _ in _checks(df, rules)], F.lit(False))
-    return df.filter(~F.coalesce(broken, F.lit(False)))
-
-
 def conform(df: DataFrame, rules: StagingRules, run_ts, columns: list[str] | None = None) -> DataFrame:
     """Cast to the staging types, stamp ``loaded_at`` and attach ``_violations``.
 
@@ -130,7 +122,7 @@ def staging_violations(consolidated: DataFrame) -> DataFrame:
 
 def staged_rows(consolidated: DataFrame, run_ts) -> DataFrame:
     """The rows staging would write, without writing them."""
-    return conform_consolidated(fitting(consolidated, CONSOLIDATED_RULES), run_ts).drop(VIOLATIONS)
+    return fits(conform_consolidated(consolidated, run_ts))
 
 
 class EmptyInput(ValueError):
